@@ -1,8 +1,8 @@
 """Shared pieces of the runnable jobs: run parameters and the layered builds.
 
 A job takes ``(spark, data_dir)`` where ``data_dir`` holds the landed tables.
-The builders here return lazy DataFrames; jobs that own a table write it
-through the lake and return the table read back.
+Builders here return lazy DataFrames; jobs that own a table write it through
+the lake and return the table read back.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.config import DEFAULT_AS_OF, DEFAULT_NOW
+from roadlens.config import DATA_SPAN, DEFAULT_AS_OF, DEFAULT_NOW
+from roadlens.operators.features import date_range, prediction_features
 from roadlens.operators.gps import clean_gps
+from roadlens.operators.health import health_summary
 from roadlens.operators.kpis import daily_kpis
 from roadlens.operators.telemetry import clean_telemetry
 from roadlens.sources.raw import RawTables
@@ -21,10 +23,12 @@ from roadlens.sources.raw import RawTables
 
 @dataclass(frozen=True)
 class RunParams:
-    """The clock and the reporting date of a run."""
+    """The clock, the reporting date and the data span of a run."""
 
     now: dt.datetime = DEFAULT_NOW
     as_of: dt.date = DEFAULT_AS_OF
+    span_start: dt.date = DATA_SPAN[0]
+    span_end: dt.date = DATA_SPAN[1]
 
 
 DEFAULT_RUN = RunParams()
@@ -47,3 +51,16 @@ class Layers:
 
     def kpis(self) -> DataFrame:
         return daily_kpis(self.gps_clean(), self.telemetry_clean())
+
+    def health(self) -> DataFrame:
+        return health_summary(self.telemetry_clean(), self.run.as_of, self.run.now)
+
+    def features(self, require_rows: bool = True) -> DataFrame:
+        """Prediction features of the run's as_of date."""
+        return prediction_features(self.telemetry_clean(), self.raw.vehicles(), self.raw.maintenance(),
+                                   [self.run.as_of], require_rows=require_rows)
+
+    def feature_history(self) -> DataFrame:
+        """Prediction features of every date of the span, each with its own window."""
+        dates = date_range(self.run.span_start, self.run.span_end)
+        return prediction_features(self.telemetry_clean(), self.raw.vehicles(), self.raw.maintenance(), dates)

@@ -62,7 +62,8 @@ class Lake:
         if self.register_tables:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)}")
 
-    def _register(self, layer: str, name: str) -> None:
+    def _register(self, layer: str, name: str, partitioned: bool = False) -> None:
+        """Point the catalog table at this lake's folder and sync its partitions."""
         if not self.register_tables:
             return
         self.ensure_namespace(layer)
@@ -72,11 +73,18 @@ class Lake:
             desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").where("col_name = 'Location'")
             rows = desc.collect()
             if rows and rows[0]["data_type"].rstrip("/").endswith(location.split(":", 1)[-1]):
-                self.spark.sql(f"REFRESH TABLE {ident}")
+                self._sync(ident, partitioned)
                 return
             # The name points at another lake (or an older layout); re-point it.
+            # The table is external, so dropping it removes no files.
             self.spark.sql(f"DROP TABLE {ident}")
         self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
+        self._sync(ident, partitioned)
+
+    def _sync(self, ident: str, partitioned: bool) -> None:
+        if partitioned:
+            self.spark.sql(f"MSCK REPAIR TABLE {ident} SYNC PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {ident}")
 
     def exists(self, layer: str, name: str) -> bool:
         try:
@@ -97,7 +105,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        self._register(layer, name)
+        self._register(layer, name, bool(partition_by))
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by=()) -> None:
         """Replace all rows and the schema of a table."""
@@ -106,14 +114,14 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        self._register(layer, name)
+        self._register(layer, name, bool(partition_by))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
         """Replace only the partitions present in ``df``; a rerun leaves the table unchanged."""
         self.ensure_namespace(layer)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
-        self._register(layer, name)
+        self._register(layer, name, True)
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` to a fresh folder of this lake and read it back, cutting lineage."""
