@@ -106,3 +106,16 @@ class RawTables:
 
     def task_runs(self) -> DataFrame:
         return self.read("task_runs")
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """(folder, reader options) to stream a landed table that may be one file.
+
+    Spark's file stream source watches folders; a single-file table is watched
+    through its folder with a file-name filter.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
+        return str(jvm_path.getParent()), {"pathGlobFilter": jvm_path.getName()}
+    return path, {}
