@@ -38,16 +38,21 @@ def require_keys(df: DataFrame, keys=("vehicle_id", "timestamp")) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
-def latest_copy_rank(partition: list[str]) -> Column:
-    """1 for the copy that arrived last (then greatest source file) within ``partition``."""
-    w = Window.partitionBy(*partition).orderBy(
-        F.col("_ingestion_time").desc_nulls_last(), F.col("_source_file").desc_nulls_last())
+# Value columns that break the remaining ties between copies of one reading,
+# so the kept copy never depends on row order.
+GPS_TIEBREAK = ["latitude", "longitude", "speed", "heading", "altitude", "gps_accuracy"]
+
+
+def latest_copy_rank(partition: list[str], tiebreak=()) -> Column:
+    """1 for the copy that arrived last (then greatest source file, then values) within ``partition``."""
+    order = ["_ingestion_time", "_source_file", *tiebreak]
+    w = Window.partitionBy(*partition).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return F.row_number().over(w)
 
 
-def dedup_latest(df: DataFrame, keys=("vehicle_id", "timestamp")) -> DataFrame:
+def dedup_latest(df: DataFrame, keys=("vehicle_id", "timestamp"), tiebreak=()) -> DataFrame:
     """One row per key: the copy with the latest ``_ingestion_time``, then ``_source_file``."""
-    return df.withColumn("_copy", latest_copy_rank(list(keys))).where("_copy = 1").drop("_copy")
+    return df.withColumn("_copy", latest_copy_rank(list(keys), tiebreak)).where("_copy = 1").drop("_copy")
 
 
 def filtered_gps(raw: DataFrame, box: ServiceBox = ServiceBox()) -> DataFrame:
@@ -66,11 +71,11 @@ def dedup_with_previous(points_df: DataFrame, bucket_seconds: int = DEFAULT_BUCK
     bucketed = points_df.withColumn("_bucket", time_bucket("timestamp", bucket_seconds))
     d = bucketed.repartition("vehicle_id", "_bucket")
     if dedup:
-        d = d.withColumn("_copy", latest_copy_rank(["vehicle_id", "_bucket", "timestamp"]))
+        d = d.withColumn("_copy", latest_copy_rank(["vehicle_id", "_bucket", "timestamp"], GPS_TIEBREAK))
         d = d.where("_copy = 1").drop("_copy")
     # The bucket summary is a partial aggregate over the un-shuffled rows; its
     # ordering ends in the dedup tie-breakers so it picks the copy dedup keeps.
-    tiebreak = ["_ingestion_time", "_source_file"] if dedup else []
+    tiebreak = ["_ingestion_time", "_source_file", *GPS_TIEBREAK] if dedup else []
     d = with_neighbours(d, ["vehicle_id"], ["timestamp"], ["latitude", "longitude", "timestamp"],
                         direction="prev", bucket="_bucket", prefix="prev_",
                         boundary_source=bucketed, boundary_order=["timestamp", *tiebreak])
@@ -122,3 +127,45 @@ def clean_gps(raw: DataFrame, now: dt.datetime, box: ServiceBox = ServiceBox(),
     """Raw GPS -> clean GPS (silver), one row per (vehicle_id, event_timestamp)."""
     kept = filtered_gps(raw, box)
     return derive_segments(dedup_with_previous(kept, bucket_seconds), now, rules, zones, box)
+
+
+# Reference SQL (DuckDB) of the clean GPS build over the landed ``gps_readings``.
+CLEAN_GPS_SQL = """
+WITH f AS (
+  SELECT * FROM gps_readings
+  WHERE latitude BETWEEN 40.5 AND 40.9 AND longitude BETWEEN -74.3 AND -73.7
+    AND vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL
+), d AS (
+  SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY vehicle_id, "timestamp"
+    ORDER BY _ingestion_time DESC NULLS LAST, _source_file DESC NULLS LAST, latitude DESC NULLS LAST,
+      longitude DESC NULLS LAST, speed DESC NULLS LAST, heading DESC NULLS LAST, altitude DESC NULLS LAST,
+      gps_accuracy DESC NULLS LAST) = 1
+), p AS (
+  SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, lag("timestamp") OVER w AS pts
+  FROM d WINDOW w AS (PARTITION BY vehicle_id ORDER BY "timestamp")
+), s AS (
+  SELECT *,
+    CASE WHEN plat IS NOT NULL AND plon IS NOT NULL THEN
+      2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(latitude - plat) / 2), 2)
+        + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))) END AS km,
+    CAST(floor(epoch("timestamp")) AS BIGINT) - CAST(floor(epoch(pts)) AS BIGINT) AS secs
+  FROM p
+), c AS (
+  SELECT *, CASE WHEN secs > 0 THEN km / secs * 3600.0 END AS calc FROM s
+), a AS (
+  SELECT *, coalesce(speed > 120 OR calc > 150, false) AS anomaly FROM c
+)
+SELECT vehicle_id, "timestamp" AS event_timestamp, latitude, longitude, speed AS speed_kmh,
+  heading AS heading_degrees, altitude AS altitude_m, gps_accuracy AS gps_accuracy_m,
+  true AS is_valid_location,
+  CASE WHEN latitude >= 40.7 AND longitude >= -74.0 THEN 'NYC-MANHATTAN'
+       WHEN latitude < 40.7 AND longitude >= -74.0 THEN 'NYC-BROOKLYN'
+       WHEN latitude >= 40.7 AND longitude < -74.0 THEN 'NYC-QUEENS' ELSE 'NYC-BRONX' END AS location_region,
+  km AS distance_from_prev_km, secs AS time_from_prev_sec, calc AS calculated_speed_kmh,
+  anomaly AS speed_anomaly_flag, TIMESTAMPTZ '2024-01-31 12:00:00+00' AS _processed_time,
+  (CASE WHEN latitude IS NOT NULL THEN 20 ELSE 0 END + CASE WHEN longitude IS NOT NULL THEN 20 ELSE 0 END
+   + CASE WHEN speed IS NOT NULL THEN 20 ELSE 0 END + CASE WHEN gps_accuracy <= 10 THEN 20 ELSE 0 END
+   + CASE WHEN NOT anomaly THEN 20 ELSE 0 END) / 100.0 AS _data_quality_score,
+  CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM a
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.series import DEFAULT_BUCKET_SECONDS
-from roadlens.operators.gps import (CLEAN_GPS_COLUMNS, dedup_latest, dedup_with_previous, derive_segments,
+from roadlens.operators.gps import (CLEAN_GPS_COLUMNS, GPS_TIEBREAK, dedup_latest, dedup_with_previous, derive_segments,
                                     filtered_gps)
 from roadlens.operators.telemetry import CLEAN_TELEMETRY_COLUMNS, clean_telemetry
 from roadlens.sources.lake import Lake
@@ -70,7 +70,7 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
     """Upsert new raw GPS rows into the clean GPS table; returns the rewritten dates."""
     path = lake.path(layer, name)
     silver = _read_or_none(spark, path)
-    new_points = dedup_latest(filtered_gps(new_raw).select(*RAW_GPS_COLUMNS))
+    new_points = dedup_latest(filtered_gps(new_raw).select(*RAW_GPS_COLUMNS), tiebreak=GPS_TIEBREAK)
     new_points = lake.materialize(new_points, "gps-new")
     dates = gps_dates_to_rewrite(new_points, silver)
     if not dates:

@@ -26,6 +26,10 @@ CLEAN_TELEMETRY_COLUMNS = [
 
 TIRES = ["tire_pressure_fl", "tire_pressure_fr", "tire_pressure_rl", "tire_pressure_rr"]
 
+# Value columns that break the remaining ties between copies of one reading.
+TELEMETRY_TIEBREAK = ["engine_temp", "oil_pressure", *TIRES, "fuel_level", "battery_voltage", "odometer",
+                      "rpm", "throttle_position", "brake_status"]
+
 
 def sensor_flags(df: DataFrame, rules: SensorRules = SensorRules()) -> DataFrame:
     """Tyre statistics, anomaly flags, idling, health and quality on raw column names."""
@@ -89,5 +93,41 @@ def to_clean_columns(d: DataFrame, now: dt.datetime) -> DataFrame:
 
 def clean_telemetry(raw: DataFrame, now: dt.datetime, rules: SensorRules = SensorRules()) -> DataFrame:
     """Raw telemetry -> clean telemetry (silver), one row per (vehicle_id, event_timestamp)."""
-    kept = dedup_latest(require_keys(raw))
+    kept = dedup_latest(require_keys(raw), tiebreak=TELEMETRY_TIEBREAK)
     return to_clean_columns(sensor_flags(kept, rules), now)
+
+
+# Reference SQL (DuckDB) of the clean telemetry build over the landed ``telemetry_readings``.
+CLEAN_TELEMETRY_SQL = """
+WITH d AS (
+  SELECT * FROM telemetry_readings WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, "timestamp"
+    ORDER BY _ingestion_time DESC NULLS LAST, _source_file DESC NULLS LAST, engine_temp DESC NULLS LAST,
+      oil_pressure DESC NULLS LAST, tire_pressure_fl DESC NULLS LAST, tire_pressure_fr DESC NULLS LAST,
+      tire_pressure_rl DESC NULLS LAST, tire_pressure_rr DESC NULLS LAST, fuel_level DESC NULLS LAST,
+      battery_voltage DESC NULLS LAST, odometer DESC NULLS LAST, rpm DESC NULLS LAST,
+      throttle_position DESC NULLS LAST, brake_status DESC NULLS LAST) = 1
+), m AS (
+  SELECT *, (tire_pressure_fl + tire_pressure_fr + tire_pressure_rl + tire_pressure_rr) / 4.0 AS tmean FROM d
+), v AS (
+  SELECT *, (pow(tire_pressure_fl - tmean, 2) + pow(tire_pressure_fr - tmean, 2) + pow(tire_pressure_rl - tmean, 2)
+             + pow(tire_pressure_rr - tmean, 2)) / 4.0 AS tvar FROM m
+), f AS (
+  SELECT *, engine_temp < 0 OR engine_temp > 110 AS ea, oil_pressure < 30 OR oil_pressure > 100 AS oa,
+    tmean < 20 OR tmean > 50 OR tvar > 5 AS ta, battery_voltage BETWEEN 12 AND 15 AS bok FROM v
+)
+SELECT vehicle_id, "timestamp" AS event_timestamp, engine_temp AS engine_temp_c, ea AS engine_temp_anomaly,
+  oil_pressure AS oil_pressure_psi, oa AS oil_pressure_anomaly, tmean AS avg_tire_pressure_psi,
+  tvar AS tire_pressure_variance, ta AS tire_pressure_anomaly, fuel_level AS fuel_level_pct,
+  battery_voltage AS battery_voltage_v, bok AS battery_health_flag, odometer AS odometer_km, rpm,
+  throttle_position AS throttle_pct, brake_status AS is_braking,
+  rpm < 1000 AND throttle_position < 10 AS is_idling,
+  (CASE WHEN NOT ea THEN 25 ELSE 0 END + CASE WHEN NOT oa THEN 25 ELSE 0 END + CASE WHEN NOT ta THEN 25 ELSE 0 END
+   + CASE WHEN bok THEN 25 ELSE 0 END) / 100.0 AS overall_health_score,
+  TIMESTAMPTZ '2024-01-31 12:00:00+00' AS _processed_time,
+  (CASE WHEN engine_temp IS NOT NULL THEN 20 ELSE 0 END + CASE WHEN oil_pressure IS NOT NULL THEN 20 ELSE 0 END
+   + CASE WHEN tmean IS NOT NULL THEN 20 ELSE 0 END + CASE WHEN battery_voltage IS NOT NULL THEN 20 ELSE 0 END
+   + CASE WHEN odometer IS NOT NULL THEN 20 ELSE 0 END) / 100.0 AS _data_quality_score,
+  CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM f
+"""
