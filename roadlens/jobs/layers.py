@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
 from roadlens.operators import features as feat
 from roadlens.operators.health import HEALTH_COLUMNS, latest_readings_as_of
+from roadlens.operators.kpis import KPI_COLUMNS
 from roadlens.operators.incremental import update_clean_gps, update_clean_telemetry
 from roadlens.operators.trips import trips_to_points
 from roadlens.plans import quality
@@ -152,7 +153,7 @@ def daily_kpis_build(spark: SparkSession, data_dir: str, run: RunParams = DEFAUL
     """Build daily KPIs for every date, replacing each report_date partition."""
     lake = lake or fresh_lake(spark)
     lake.replace_partitions(Layers(spark, data_dir, run).kpis(), *GOLD_KPIS, partition_by=["report_date"])
-    return lake.read(*GOLD_KPIS)
+    return lake.read(*GOLD_KPIS).select(*KPI_COLUMNS)
 
 
 def health_summary_build(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,

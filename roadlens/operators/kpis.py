@@ -91,3 +91,37 @@ def daily_kpis(gps: DataFrame, tel: DataFrame, features: FeatureRules = FeatureR
         "avg_health_score",
         maintenance_risk(rules).alias("maintenance_risk_score"),
     )
+
+
+# Reference SQL (DuckDB) of the daily KPIs over CTEs named clean_gps and clean_telemetry.
+DAILY_KPIS_SQL = """
+SELECT coalesce(g.report_date, t.report_date) AS report_date, coalesce(g.vehicle_id, t.vehicle_id) AS vehicle_id,
+  coalesce(g.total_distance_km, 0.0) AS total_distance_km,
+  coalesce(t.odo_max - t.odo_min, 0.0) AS daily_mileage_km, g.avg_speed_kmh, g.max_speed_kmh,
+  coalesce(g.total_distance_km, 0.0) / 10.0 AS estimated_fuel_consumed_l,
+  100.0 * t.idle_rows / t.tel_rows AS idle_time_pct,
+  t.avg_engine_temp_c, t.max_engine_temp_c, t.std_engine_temp_c, t.avg_oil_pressure_psi, t.min_oil_pressure_psi,
+  t.avg_tire_pressure_psi, t.avg_tire_pressure_variance, t.avg_battery_voltage_v, t.min_battery_voltage_v,
+  coalesce(t.engine_temp_anomalies, 0) AS engine_temp_anomalies,
+  coalesce(t.oil_pressure_anomalies, 0) AS oil_pressure_anomalies,
+  coalesce(t.tire_pressure_anomalies, 0) AS tire_pressure_anomalies,
+  coalesce(g.speed_anomalies, 0) AS speed_anomalies, t.avg_health_score,
+  (CASE WHEN t.max_engine_temp_c > 110 THEN 30 ELSE 0 END + CASE WHEN t.min_oil_pressure_psi < 30 THEN 30 ELSE 0 END
+   + CASE WHEN t.avg_tire_pressure_variance > 5 THEN 20 ELSE 0 END
+   + CASE WHEN t.min_battery_voltage_v < 12 THEN 20 ELSE 0 END) / 100.0 AS maintenance_risk_score
+FROM (
+  SELECT event_date AS report_date, vehicle_id, sum(distance_from_prev_km) AS total_distance_km,
+    avg(speed_kmh) AS avg_speed_kmh, max(speed_kmh) AS max_speed_kmh, count_if(speed_anomaly_flag) AS speed_anomalies
+  FROM clean_gps GROUP BY ALL) g
+FULL OUTER JOIN (
+  SELECT event_date AS report_date, vehicle_id, avg(engine_temp_c) AS avg_engine_temp_c,
+    max(engine_temp_c) AS max_engine_temp_c, stddev_samp(engine_temp_c) AS std_engine_temp_c,
+    avg(oil_pressure_psi) AS avg_oil_pressure_psi, min(oil_pressure_psi) AS min_oil_pressure_psi,
+    avg(avg_tire_pressure_psi) AS avg_tire_pressure_psi, avg(tire_pressure_variance) AS avg_tire_pressure_variance,
+    avg(battery_voltage_v) AS avg_battery_voltage_v, min(battery_voltage_v) AS min_battery_voltage_v,
+    min(odometer_km) AS odo_min, max(odometer_km) AS odo_max, count_if(is_idling) AS idle_rows, count(*) AS tel_rows,
+    count_if(engine_temp_anomaly) AS engine_temp_anomalies, count_if(oil_pressure_anomaly) AS oil_pressure_anomalies,
+    count_if(tire_pressure_anomaly) AS tire_pressure_anomalies, avg(overall_health_score) AS avg_health_score
+  FROM clean_telemetry GROUP BY ALL) t
+ON g.report_date = t.report_date AND g.vehicle_id = t.vehicle_id
+"""

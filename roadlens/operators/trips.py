@@ -74,3 +74,16 @@ def trips_to_points(trips: DataFrame, box: ServiceBox = ServiceBox(),
         planar_heading(F.col("latitude") - F.col("prev_latitude"), F.col("longitude") - F.col("prev_longitude")))
     return pts.select("vehicle_id", "timestamp", "latitude", "longitude", "speed", heading.alias("heading"),
                       F.lit(10.0).alias("altitude"), F.lit(5.0).alias("gps_accuracy"), "point_type")
+
+
+# Reference SQL (DuckDB) over the landed ``trips``.
+TRIPS_BY_VENDOR_SQL = """
+SELECT VendorID, count(*) AS trips FROM trips GROUP BY VendorID ORDER BY VendorID NULLS FIRST
+"""
+
+TRIP_PROFILE_SQL = """
+SELECT count(*) AS trip_count, min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup,
+  round(avg(trip_distance), 2) AS avg_distance, round(min(trip_distance), 2) AS min_distance,
+  round(max(trip_distance), 2) AS max_distance, round(stddev_samp(trip_distance), 2) AS stddev_distance
+FROM trips
+"""

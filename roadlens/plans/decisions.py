@@ -217,3 +217,44 @@ def parameter_status(snap: DataFrame) -> DataFrame:
                         F.when(F.col(name).isNull(), F.lit(None)).when(ok, "Normal").otherwise(bad).alias("status"))
                for name, ok, bad in checks]
     return d.select("vehicle_id", F.inline(F.array(*structs)))
+
+
+# Reference SQL (DuckDB) over the landed ``fleet_snapshot``.
+RISK_TIERS_SQL = """
+SELECT vehicle_id, current_health, 1.0 - current_health AS failure_risk_score,
+  CASE WHEN current_health < 0.15 THEN 'Critical' WHEN current_health < 0.35 THEN 'High'
+       WHEN current_health < 0.60 THEN 'Medium' WHEN current_health IS NOT NULL THEN 'Low' END AS risk_tier,
+  CASE WHEN 1.0 - current_health > 0.5 THEN 1 ELSE 0 END AS will_require_maintenance
+FROM fleet_snapshot
+"""
+
+HEALTH_BANDS_SQL = """
+SELECT band, count(*) AS vehicles, 100.0 * count(*) / sum(count(*)) OVER () AS percentage FROM (
+  SELECT CASE WHEN initial_health < 0.15 THEN 'Critical' WHEN initial_health < 0.35 THEN 'Poor'
+              WHEN initial_health < 0.60 THEN 'Warning' WHEN initial_health <= 0.85 THEN 'Good'
+              ELSE 'Excellent' END AS band FROM fleet_snapshot) GROUP BY band
+"""
+
+HEADLINE_KPIS_SQL = """
+SELECT count(*) AS total_vehicles, count_if(1.0 - current_health > 0.5) AS flagged_vehicles,
+  100.0 * count_if(1.0 - current_health > 0.5) / count(*) AS flagged_pct,
+  avg(CASE WHEN 1.0 - current_health > 0.5 THEN estimated_maintenance_cost END) AS avg_flagged_cost
+FROM fleet_snapshot
+"""
+
+SENSOR_STATUS_SQL = """
+SELECT vehicle_id,
+  CASE WHEN engine_temp_c > 100 THEN 'High' WHEN engine_temp_c > 90 THEN 'Warm'
+       WHEN engine_temp_c IS NOT NULL THEN 'Normal' END AS engine_status,
+  CASE WHEN oil_pressure_psi < 25 THEN 'Low' WHEN oil_pressure_psi > 30 THEN 'Normal'
+       WHEN oil_pressure_psi IS NOT NULL THEN 'Monitor' END AS oil_status,
+  CASE WHEN battery_voltage < 12 THEN 'Low' WHEN battery_voltage > 12.4 THEN 'Good'
+       WHEN battery_voltage IS NOT NULL THEN 'Fair' END AS battery_status
+FROM fleet_snapshot
+"""
+
+MAINTENANCE_BACKLOG_SQL = """
+SELECT count(*) AS flagged_vehicles, coalesce(sum(estimated_maintenance_cost), 0) AS total_cost,
+  count_if(current_health < 0.15) AS critical_vehicles, avg(days_since_maintenance) AS avg_days_since_maintenance
+FROM fleet_snapshot WHERE 1.0 - current_health > 0.5
+"""

@@ -226,3 +226,49 @@ def sensor_outliers(tel: DataFrame, k: float = 3.0) -> DataFrame:
     j = long.join(stats, ["vehicle_id", "sensor"])
     return j.where(F.abs(F.col("value") - F.col("mean")) > k * F.col("stddev")).select(
         "vehicle_id", "event_timestamp", "sensor", "value", "mean", "stddev")
+
+
+# Reference SQL (DuckDB) over the landed tables, one statement per report.
+RAW_GPS_CHECKS_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT vehicle_id) AS unique_vehicles,
+  count_if(vehicle_id IS NULL) AS null_vehicle_id, count_if("timestamp" IS NULL) AS null_timestamp,
+  count_if(latitude IS NULL OR longitude IS NULL) AS null_coordinates,
+  count_if(latitude < -90 OR latitude > 90) AS invalid_latitude,
+  count_if(longitude < -180 OR longitude > 180) AS invalid_longitude,
+  count_if(speed < 0 OR speed > 200) AS invalid_speed
+FROM gps_readings
+"""
+
+RAW_TELEMETRY_CHECKS_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT vehicle_id) AS unique_vehicles,
+  count_if(vehicle_id IS NULL) AS null_vehicle_id, count_if("timestamp" IS NULL) AS null_timestamp,
+  count_if(engine_temp < 0 OR engine_temp > 150) AS invalid_engine_temp,
+  count_if(oil_pressure < 0 OR oil_pressure > 100) AS invalid_oil_pressure,
+  count_if(battery_voltage < 10 OR battery_voltage > 15) AS invalid_battery,
+  count_if(fuel_level < 0 OR fuel_level > 100) AS invalid_fuel
+FROM telemetry_readings
+"""
+
+RAW_PROFILE_SQL = """
+SELECT 'gps' AS feed, count(*) AS rows, count(DISTINCT vehicle_id) AS vehicles, min("timestamp") AS first_timestamp,
+  max("timestamp") AS last_timestamp, min(ingestion_date) AS first_ingestion_date,
+  max(ingestion_date) AS last_ingestion_date FROM gps_readings
+UNION ALL
+SELECT 'telemetry', count(*), count(DISTINCT vehicle_id), min("timestamp"), max("timestamp"), min(ingestion_date),
+  max(ingestion_date) FROM telemetry_readings
+"""
+
+RECENT_RUNS_SQL = """
+SELECT run_id, start_time, end_time, state, result_state,
+  CAST(floor((epoch(end_time) - epoch(start_time)) / 60) AS BIGINT) AS duration_minutes
+FROM job_runs WHERE job_name = 'fleet_daily_refresh'
+ORDER BY start_time DESC, run_id DESC LIMIT 10
+"""
+
+TASK_FAILURES_SQL = """
+SELECT task_key, count(*) AS failure_count, max(end_time) AS last_failure
+FROM task_runs
+WHERE job_name = 'fleet_daily_refresh' AND result_state = 'FAILED'
+  AND end_time >= TIMESTAMPTZ '2024-01-24 00:00:00+00'
+GROUP BY task_key ORDER BY failure_count DESC, task_key
+"""

@@ -319,3 +319,29 @@ def create_views(spark: SparkSession, health_table: str, kpi_table: str, schema:
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {body}")
         names.append(f"{schema}.{name}")
     return names
+
+
+# Reference SQL (DuckDB) of reports over CTEs named kpis (daily KPIs) and clean_telemetry.
+TOP_RISK_SQL = """
+SELECT vehicle_id, maintenance_risk_score, avg_health_score, total_distance_km, engine_temp_anomalies,
+  oil_pressure_anomalies, tire_pressure_anomalies
+FROM kpis WHERE report_date = DATE '2024-01-07'
+ORDER BY maintenance_risk_score DESC, vehicle_id LIMIT 10
+"""
+
+ANOMALY_TREND_SQL = """
+SELECT report_date, sum(engine_temp_anomalies) AS engine_temp_anomalies,
+  sum(oil_pressure_anomalies) AS oil_pressure_anomalies, sum(tire_pressure_anomalies) AS tire_pressure_anomalies,
+  sum(speed_anomalies) AS speed_anomalies,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies + speed_anomalies) AS total_anomalies
+FROM kpis GROUP BY report_date ORDER BY report_date DESC LIMIT 30
+"""
+
+SENSOR_ANOMALY_LEADERS_SQL = """
+SELECT vehicle_id, count(*) AS readings, count_if(engine_temp_anomaly) AS engine_anomalies,
+  count_if(oil_pressure_anomaly) AS oil_anomalies, count_if(tire_pressure_anomaly) AS tire_anomalies,
+  count_if(engine_temp_anomaly) + count_if(oil_pressure_anomaly) + count_if(tire_pressure_anomaly) AS total_anomalies,
+  avg(overall_health_score) AS avg_health_score
+FROM clean_telemetry GROUP BY vehicle_id HAVING total_anomalies > 0
+ORDER BY total_anomalies DESC, vehicle_id LIMIT 10
+"""
