@@ -169,7 +169,7 @@ def vehicle_report_export(spark: SparkSession, data_dir: str, run: RunParams = D
     lake = session_lake(spark, data_dir)
     health = Layers(spark, data_dir, run).health()
     path = lake.path("exports", "vehicle_health_report")
-    export_csv(health.coalesce(1), path)
+    export_csv(health, path)
     return read_csv_export(spark, path, health.schema)
 
 

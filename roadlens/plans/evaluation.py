@@ -115,7 +115,9 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     counts = score_counts(scored)
     tot = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     run = _descending_running_totals(counts, [])
-    j = run.join(F.broadcast(tot))
+    # The class totals are one row, attached to every score by a constant key.
+    one = F.lit(1).alias("_one")
+    j = run.select("*", one).join(F.broadcast(tot.select("*", one)), "_one").drop("_one")
     pts = j.select(F.col("probability").alias("threshold"),
                    F.try_divide(F.col("cum_neg").cast("double"), F.col("N")).alias("fpr"),
                    F.try_divide(F.col("cum_pos").cast("double"), F.col("P")).alias("tpr"))
@@ -182,8 +184,9 @@ def business_impact(vehicles: int | DataFrame, recall_row: DataFrame, costs: Cos
         base = vehicles.agg(F.count(F.lit(1)).cast("long").alias("vehicles"))
     else:
         base = recall_row.sparkSession.range(1).select(F.lit(vehicles).cast("long").alias("vehicles"))
-    # Two one-row tables.
-    j = base.join(F.broadcast(recall_row.select("recall")))
+    # Two one-row tables side by side, through a constant key.
+    one = F.lit(1).alias("_one")
+    j = base.select("*", one).join(F.broadcast(recall_row.select("recall", one)), "_one").drop("_one")
     b = F.floor(F.col("vehicles") * costs.breakdown_rate).cast("long")
     d = j.withColumn("breakdowns", b)
     d = d.withColumn("prevented", F.floor(F.col("breakdowns") * F.col("recall")).cast("long"))
