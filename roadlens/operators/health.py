@@ -77,3 +77,31 @@ def latest_readings_as_of(tel: DataFrame, as_of: dt.date) -> DataFrame:
     cols = ["event_timestamp", "overall_health_score", "engine_temp_c", "oil_pressure_psi",
             "battery_voltage_v", "odometer_km"]
     return latest_reading(tel, as_of, cols)
+
+
+# Reference SQL (DuckDB) of the health snapshot over a CTE named clean_telemetry.
+HEALTH_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT * FROM clean_telemetry QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_timestamp DESC) = 1
+), recent AS (
+  SELECT vehicle_id, count_if(engine_temp_anomaly) AS e7, count_if(oil_pressure_anomaly) AS o7 FROM clean_telemetry
+  WHERE event_date BETWEEN DATE '2024-01-23' AND DATE '2024-01-30' GROUP BY vehicle_id
+)
+SELECT TIMESTAMPTZ '2024-01-31 12:00:00+00' AS snapshot_timestamp, l.vehicle_id,
+  l.event_timestamp AS last_reading_timestamp, l.overall_health_score,
+  CASE WHEN l.overall_health_score >= 0.8 THEN 'HEALTHY' WHEN l.overall_health_score >= 0.6 THEN 'WARNING'
+       ELSE 'CRITICAL' END AS health_status,
+  l.engine_temp_c, l.oil_pressure_psi, l.avg_tire_pressure_psi, l.battery_voltage_v, l.odometer_km,
+  l.engine_temp_anomaly, l.oil_pressure_anomaly, l.tire_pressure_anomaly,
+  coalesce(r.e7, 0) AS engine_anomalies_7d, coalesce(r.o7, 0) AS oil_anomalies_7d,
+  CASE WHEN l.overall_health_score < 0.5 THEN 3 WHEN l.overall_health_score < 0.7 THEN 7
+       WHEN l.overall_health_score < 0.85 THEN 14 ELSE 30 END AS days_until_maintenance
+FROM latest l LEFT JOIN recent r ON l.vehicle_id = r.vehicle_id
+"""
+
+LATEST_READINGS_AS_OF_SQL = """
+SELECT vehicle_id, event_timestamp, overall_health_score, engine_temp_c, oil_pressure_psi, battery_voltage_v,
+  odometer_km
+FROM clean_telemetry WHERE event_date <= DATE '2024-01-15'
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_timestamp DESC) = 1
+"""

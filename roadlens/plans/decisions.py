@@ -258,3 +258,30 @@ SELECT count(*) AS flagged_vehicles, coalesce(sum(estimated_maintenance_cost), 0
   count_if(current_health < 0.15) AS critical_vehicles, avg(days_since_maintenance) AS avg_days_since_maintenance
 FROM fleet_snapshot WHERE 1.0 - current_health > 0.5
 """
+
+TIER_DISTRIBUTION_SQL = """
+SELECT risk_tier, count(*) AS vehicles, 100.0 * count(*) / sum(count(*)) OVER () AS percentage FROM (
+  SELECT CASE WHEN current_health < 0.15 THEN 'Critical' WHEN current_health < 0.35 THEN 'High'
+              WHEN current_health < 0.60 THEN 'Medium' ELSE 'Low' END AS risk_tier
+  FROM fleet_snapshot WHERE current_health IS NOT NULL) GROUP BY risk_tier
+"""
+
+WHAT_IF_ASSESSMENT_SQL = """
+WITH s AS (
+  SELECT vehicle_id, CASE WHEN vehicle_age_years IS NULL OR total_mileage_km IS NULL OR engine_temp_c IS NULL
+      OR oil_pressure_psi IS NULL OR battery_voltage IS NULL OR days_since_maintenance IS NULL THEN NULL ELSE
+    least(1.0, 0.15 * vehicle_age_years / 15 + 0.15 * total_mileage_km / 500000
+      + CASE WHEN engine_temp_c > 100 THEN 0.25 WHEN engine_temp_c > 90 THEN 0.15 ELSE 0.0 END
+      + CASE WHEN oil_pressure_psi < 25 THEN 0.20 WHEN oil_pressure_psi < 30 THEN 0.10 ELSE 0.0 END
+      + CASE WHEN battery_voltage < 12 THEN 0.15 WHEN battery_voltage < 12.4 THEN 0.08 ELSE 0.0 END
+      + 0.20 * days_since_maintenance / 180) END AS r
+  FROM fleet_snapshot
+)
+SELECT vehicle_id, r AS risk_score,
+  CASE WHEN r > 0.8 THEN 'Critical' WHEN r > 0.6 THEN 'High' WHEN r > 0.4 THEN 'Medium'
+       WHEN r IS NOT NULL THEN 'Low' END AS risk_level,
+  CASE WHEN r > 0.8 THEN 1 WHEN r > 0.6 THEN 3 WHEN r > 0.4 THEN 7 END AS service_within_days,
+  r > 0.5 AS flagged, CASE WHEN r > 0.5 THEN CAST(floor(500 * (1 + 2 * r)) AS BIGINT) END AS estimated_cost,
+  CASE WHEN r IS NOT NULL THEN least(100 * CASE WHEN r > 0.5 THEN r ELSE 1 - r END + 10, 99.0) END AS confidence_pct
+FROM s
+"""

@@ -272,3 +272,20 @@ WHERE job_name = 'fleet_daily_refresh' AND result_state = 'FAILED'
   AND end_time >= TIMESTAMPTZ '2024-01-24 00:00:00+00'
 GROUP BY task_key ORDER BY failure_count DESC, task_key
 """
+
+# Reports over CTEs named clean_gps and clean_telemetry.
+CLEAN_GPS_REPORT_SQL = """
+SELECT count(*) AS total_records, count(DISTINCT vehicle_id) AS unique_vehicles,
+  round(avg(_data_quality_score), 3) AS avg_quality_score, count_if(is_valid_location) AS valid_locations,
+  count_if(speed_anomaly_flag) AS speed_anomalies, min(event_timestamp) AS earliest_event,
+  max(event_timestamp) AS latest_event
+FROM clean_gps
+"""
+
+CLEAN_TELEMETRY_REPORT_SQL = """
+SELECT count(*) AS total_records, count(DISTINCT vehicle_id) AS unique_vehicles,
+  round(avg(_data_quality_score), 3) AS avg_quality_score, round(avg(overall_health_score), 3) AS avg_health_score,
+  count_if(engine_temp_anomaly) AS engine_anomalies, count_if(oil_pressure_anomaly) AS oil_anomalies,
+  count_if(tire_pressure_anomaly) AS tire_anomalies, count_if(NOT battery_health_flag) AS battery_issues
+FROM clean_telemetry
+"""

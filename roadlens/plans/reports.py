@@ -345,3 +345,27 @@ SELECT vehicle_id, count(*) AS readings, count_if(engine_temp_anomaly) AS engine
 FROM clean_telemetry GROUP BY vehicle_id HAVING total_anomalies > 0
 ORDER BY total_anomalies DESC, vehicle_id LIMIT 10
 """
+
+# Reports over a CTE named health (the health snapshot).
+HEALTH_OVERVIEW_SQL = """
+SELECT health_status, count(*) AS vehicle_count, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS percentage,
+  round(avg(overall_health_score), 3) AS avg_health_score,
+  round(avg(days_until_maintenance), 1) AS avg_days_until_maintenance
+FROM health GROUP BY health_status
+ORDER BY CASE health_status WHEN 'CRITICAL' THEN 1 WHEN 'WARNING' THEN 2 WHEN 'HEALTHY' THEN 3 ELSE 4 END
+"""
+
+DUE_FOR_MAINTENANCE_SQL = """
+SELECT vehicle_id, health_status, overall_health_score, days_until_maintenance, engine_temp_anomaly,
+  oil_pressure_anomaly, tire_pressure_anomaly, odometer_km
+FROM health WHERE days_until_maintenance <= 7 ORDER BY days_until_maintenance, vehicle_id
+"""
+
+PERFORMANCE_TREND_SQL = """
+SELECT report_date, count(DISTINCT vehicle_id) AS active_vehicles, round(sum(total_distance_km), 2) AS total_distance_km,
+  round(avg(total_distance_km), 2) AS avg_distance_per_vehicle, round(avg(avg_speed_kmh), 2) AS fleet_avg_speed,
+  round(sum(estimated_fuel_consumed_l), 2) AS total_fuel_consumed, round(avg(idle_time_pct), 2) AS avg_idle_time_pct,
+  round(avg(avg_health_score), 3) AS fleet_avg_health_score, round(avg(maintenance_risk_score), 3) AS fleet_avg_risk_score,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies) AS total_anomalies
+FROM kpis GROUP BY report_date ORDER BY report_date DESC LIMIT 30
+"""
