@@ -285,3 +285,33 @@ SELECT vehicle_id, r AS risk_score,
   CASE WHEN r IS NOT NULL THEN least(100 * CASE WHEN r > 0.5 THEN r ELSE 1 - r END + 10, 99.0) END AS confidence_pct
 FROM s
 """
+
+HIGH_RISK_ALERTS_SQL = """
+SELECT vehicle_id, CASE WHEN current_health < 0.15 THEN 'Critical' ELSE 'High' END AS risk_tier,
+  1.0 - current_health AS failure_risk_score, engine_temp_c, oil_pressure_psi, battery_voltage, days_since_maintenance
+FROM fleet_snapshot WHERE current_health < 0.35 ORDER BY failure_risk_score DESC, vehicle_id LIMIT 10
+"""
+
+COST_IMPACT_SQL = """
+WITH p AS (SELECT coalesce(sum(estimated_maintenance_cost), 0) AS p FROM fleet_snapshot WHERE 1.0 - current_health > 0.5)
+SELECT 'Preventive' AS item, p AS amount FROM p UNION ALL SELECT 'Emergency', 3 * p FROM p
+UNION ALL SELECT 'Savings', 2 * p FROM p
+"""
+
+PARAMETER_STATUS_SQL = """
+SELECT vehicle_id, parameter, value,
+  CASE WHEN value IS NULL THEN NULL
+       WHEN parameter = 'age' THEN CASE WHEN value <= 8 THEN 'Normal' ELSE 'High' END
+       WHEN parameter = 'km' THEN CASE WHEN value < 200000 THEN 'Normal' ELSE 'High' END
+       WHEN parameter = 'engine' THEN CASE WHEN value <= 95 THEN 'Normal' ELSE 'High' END
+       WHEN parameter = 'oil' THEN CASE WHEN value >= 30 THEN 'Normal' ELSE 'Low' END
+       WHEN parameter = 'battery' THEN CASE WHEN value >= 12.4 THEN 'Normal' ELSE 'Low' END
+       ELSE CASE WHEN value <= 60 THEN 'Normal' ELSE 'Overdue' END END AS status
+FROM (
+  SELECT vehicle_id, 'age' AS parameter, CAST(vehicle_age_years AS DOUBLE) AS value FROM fleet_snapshot
+  UNION ALL SELECT vehicle_id, 'km', CAST(total_mileage_km AS DOUBLE) FROM fleet_snapshot
+  UNION ALL SELECT vehicle_id, 'engine', engine_temp_c FROM fleet_snapshot
+  UNION ALL SELECT vehicle_id, 'oil', oil_pressure_psi FROM fleet_snapshot
+  UNION ALL SELECT vehicle_id, 'battery', battery_voltage FROM fleet_snapshot
+  UNION ALL SELECT vehicle_id, 'days', CAST(days_since_maintenance AS DOUBLE) FROM fleet_snapshot)
+"""

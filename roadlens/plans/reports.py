@@ -369,3 +369,51 @@ SELECT report_date, count(DISTINCT vehicle_id) AS active_vehicles, round(sum(tot
   sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies) AS total_anomalies
 FROM kpis GROUP BY report_date ORDER BY report_date DESC LIMIT 30
 """
+
+ANOMALY_LEADERS_SQL = """
+SELECT vehicle_id, sum(engine_temp_anomalies) AS total_engine_anomalies, sum(oil_pressure_anomalies) AS total_oil_anomalies,
+  sum(tire_pressure_anomalies) AS total_tire_anomalies, sum(speed_anomalies) AS total_speed_anomalies,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies + speed_anomalies) AS total_anomalies,
+  round(avg(avg_health_score), 3) AS avg_health_score, round(avg(maintenance_risk_score), 3) AS avg_risk_score
+FROM kpis WHERE report_date BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'
+GROUP BY vehicle_id HAVING total_anomalies > 0 ORDER BY total_anomalies DESC, vehicle_id LIMIT 20
+"""
+
+MOST_EFFICIENT_SQL = """
+SELECT vehicle_id, sum(total_distance_km) AS total_distance, sum(estimated_fuel_consumed_l) AS total_fuel,
+  round(sum(total_distance_km) / sum(estimated_fuel_consumed_l), 2) AS fuel_efficiency_km_per_l,
+  round(avg(avg_health_score), 3) AS avg_health_score,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies) AS total_anomalies,
+  'Top Performer' AS category
+FROM kpis WHERE report_date BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'
+GROUP BY vehicle_id HAVING total_distance > 0 AND total_fuel > 0
+ORDER BY fuel_efficiency_km_per_l DESC, vehicle_id LIMIT 10
+"""
+
+MAINTENANCE_COST_ESTIMATE_SQL = """
+SELECT vehicle_id, round(avg(maintenance_risk_score), 3) AS avg_risk_score, round(avg(avg_health_score), 3) AS avg_health_score,
+  sum(total_distance_km) AS total_distance_km,
+  round(sum(total_distance_km) * avg(maintenance_risk_score) * 0.10, 2) AS estimated_maintenance_cost_usd
+FROM kpis WHERE report_date BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'
+GROUP BY vehicle_id ORDER BY estimated_maintenance_cost_usd DESC, vehicle_id LIMIT 20
+"""
+
+EXECUTIVE_SUMMARY_SQL = """
+SELECT 'Fleet Overview' AS metric_category, count(DISTINCT vehicle_id) AS total_vehicles,
+  round(sum(total_distance_km), 0) AS total_distance_km, round(avg(avg_health_score), 3) AS fleet_health_score,
+  count_if(maintenance_risk_score > 0.5) AS high_risk_vehicles, round(sum(estimated_fuel_consumed_l), 0) AS total_fuel_consumed_l,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies + speed_anomalies) AS total_anomalies
+FROM kpis WHERE report_date = (SELECT max(report_date) FROM kpis)
+"""
+
+DAILY_FLEET_PERFORMANCE_SQL = """
+SELECT report_date, count(DISTINCT vehicle_id) AS active_vehicles, sum(total_distance_km) AS total_distance_km,
+  avg(avg_speed_kmh) AS avg_speed_kmh, sum(estimated_fuel_consumed_l) AS total_fuel_l, avg(avg_health_score) AS avg_health_score
+FROM kpis GROUP BY report_date
+"""
+
+MAINTENANCE_PRIORITY_LIST_SQL = """
+SELECT vehicle_id, health_status, overall_health_score, days_until_maintenance, engine_temp_c, oil_pressure_psi,
+  battery_voltage_v, last_reading_timestamp
+FROM health WHERE days_until_maintenance <= 14 ORDER BY days_until_maintenance, vehicle_id
+"""
