@@ -315,3 +315,37 @@ FROM (
   UNION ALL SELECT vehicle_id, 'battery', battery_voltage FROM fleet_snapshot
   UNION ALL SELECT vehicle_id, 'days', CAST(days_since_maintenance AS DOUBLE) FROM fleet_snapshot)
 """
+
+MAINTENANCE_SCHEDULE_SQL = """
+SELECT vehicle_id, round(1.0 - current_health, 3) AS failure_risk_score,
+  CASE WHEN 1.0 - current_health > 0.9 THEN 1 WHEN 1.0 - current_health > 0.7 THEN 3 ELSE 7 END AS priority_days,
+  CASE WHEN current_health < 0.15 THEN 'Critical' WHEN current_health < 0.35 THEN 'High'
+       WHEN current_health < 0.60 THEN 'Medium' ELSE 'Low' END AS risk_tier, estimated_maintenance_cost
+FROM fleet_snapshot WHERE 1.0 - current_health > 0.5
+ORDER BY 1.0 - current_health DESC, vehicle_id LIMIT 20
+"""
+
+PRIORITY_DISTRIBUTION_SQL = """
+SELECT CASE d WHEN 1 THEN 'Immediate' WHEN 3 THEN 'Urgent' ELSE 'Scheduled' END AS priority, d AS priority_days,
+  count(*) AS vehicles
+FROM (SELECT CASE WHEN 1.0 - current_health > 0.9 THEN 1 WHEN 1.0 - current_health > 0.7 THEN 3 ELSE 7 END AS d
+      FROM fleet_snapshot WHERE 1.0 - current_health > 0.5) GROUP BY d
+"""
+
+RISK_MAP_POINTS_SQL = """
+SELECT vehicle_id, latitude, longitude,
+  CASE WHEN current_health < 0.15 THEN 'Critical' WHEN current_health < 0.35 THEN 'High'
+       WHEN current_health < 0.60 THEN 'Medium' ELSE 'Low' END AS risk_tier,
+  (1.0 - current_health) * 20 AS weight
+FROM fleet_snapshot WHERE current_health IS NOT NULL
+"""
+
+VEHICLE_DETAIL_SQL = """
+SELECT vehicle_id, vehicle_age_years, total_mileage_km, engine_temp_c, oil_pressure_psi, battery_voltage,
+  days_since_maintenance, 1.0 - current_health AS failure_risk_score,
+  CASE WHEN current_health < 0.15 THEN 'Critical' WHEN current_health < 0.35 THEN 'High'
+       WHEN current_health < 0.60 THEN 'Medium' WHEN current_health IS NOT NULL THEN 'Low' END AS risk_tier,
+  CASE WHEN 1.0 - current_health > 0.5 THEN 1 ELSE 0 END AS will_require_maintenance,
+  CASE WHEN 1.0 - current_health > 0.5 THEN estimated_maintenance_cost ELSE 0 END AS displayed_cost
+FROM fleet_snapshot WHERE vehicle_id IN ('VEH-0001000', 'VEH-0000100')
+"""

@@ -417,3 +417,24 @@ SELECT vehicle_id, health_status, overall_health_score, days_until_maintenance,
   battery_voltage_v, last_reading_timestamp
 FROM health WHERE days_until_maintenance <= 14 ORDER BY days_until_maintenance, vehicle_id
 """
+
+LEAST_EFFICIENT_SQL = """
+SELECT vehicle_id, sum(total_distance_km) AS total_distance, sum(estimated_fuel_consumed_l) AS total_fuel,
+  round(sum(total_distance_km) / sum(estimated_fuel_consumed_l), 2) AS fuel_efficiency_km_per_l,
+  round(avg(avg_health_score), 3) AS avg_health_score,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies) AS total_anomalies,
+  'Needs Attention' AS category
+FROM kpis WHERE report_date BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'
+GROUP BY vehicle_id HAVING total_distance > 0 AND total_fuel > 0
+ORDER BY fuel_efficiency_km_per_l ASC, vehicle_id LIMIT 10
+"""
+
+OPERATIONAL_SUMMARY_SQL = """
+SELECT count(DISTINCT vehicle_id) AS total_vehicles, round(sum(total_distance_km), 2) AS total_distance_km,
+  round(avg(total_distance_km), 2) AS avg_distance_per_vehicle, round(sum(estimated_fuel_consumed_l), 2) AS total_fuel_consumed_l,
+  round(sum(total_distance_km) / nullif(sum(estimated_fuel_consumed_l), 0), 2) AS fleet_fuel_efficiency,
+  round(avg(idle_time_pct), 2) AS avg_idle_time_pct, round(avg(avg_speed_kmh), 2) AS avg_speed_kmh,
+  round(avg(avg_health_score), 3) AS fleet_health_score,
+  sum(engine_temp_anomalies + oil_pressure_anomalies + tire_pressure_anomalies + speed_anomalies) AS total_anomalies
+FROM kpis WHERE report_date = (SELECT max(report_date) FROM kpis)
+"""
