@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, exact_dedup, extraction, language, mixing, sharding, simhash, topk
+from roadlens.llm import (bpe, exact_dedup, extraction, fm_index, language, mixing, sharding, simhash, suffix_dedup,
+                          topk)
 from roadlens.llm.staging import staged
 
 
@@ -63,3 +64,15 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which five vectors match every fiftieth one best?"""
     vectors = staged(topk.usable_vectors(_table(spark, data_dir, "embeddings")), "vectors")
     return topk.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without long strings that an earlier document has?"""
+    kept = suffix_dedup.drop_repeated_strings(_table(spark, data_dir, "documents"), min_bytes=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without passages that occur earlier?"""
+    kept = fm_index.drop_repeated_passages(_table(spark, data_dir, "documents"), min_words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
