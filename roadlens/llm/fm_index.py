@@ -16,7 +16,23 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from roadlens.llm.repeats import Repeats, covered, repeated_spans
-from roadlens.llm.suffix_dedup import suffix_array
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes in sorted order, by ranks of runs of doubling length."""
+    n, length = len(symbols), 1
+    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64) + 1
+    while True:
+        behind = np.zeros(n, np.int64)
+        behind[:max(0, n - length)] = rank[length:]
+        key = rank * (n + 1) + behind
+        order = np.argsort(key, kind="stable")
+        new = np.append(True, np.diff(key[order]) > 0) if n else np.empty(0, bool)
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(new)
+        if new.all():
+            return order
+        length *= 2
 
 
 class BitVector:
@@ -65,11 +81,20 @@ class FMIndex:
         self.tree = WaveletTree(symbols[self.suffixes - 1])
         self.smaller = np.append(0, np.cumsum(np.bincount(symbols)))
 
-    def search(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last + 1 sorted suffix that starts with each row of ``sequences``."""
-        low, high = np.zeros(len(sequences), np.int64), np.full(len(sequences), len(self.suffixes))
-        for symbol in sequences.T[::-1]:
-            low, high = (self.smaller[symbol] + self.tree.count(symbol, at) for at in (low, high))
+    def search(self, sequences: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """First and last + 1 sorted suffix that starts with each row of ``sequences``.
+
+        The search of a sequence ends early, with an empty range, once it has fewer
+        than ``least`` places left.
+        """
+        low, high = np.zeros(len(sequences), np.int64), np.zeros(len(sequences), np.int64)
+        open_, a, b = np.arange(len(sequences)), low, np.full(len(sequences), len(self.suffixes))
+        for column in range(sequences.shape[1] - 1, -1, -1):
+            symbol = sequences[open_, column]
+            a, b = (self.smaller[symbol] + self.tree.count(symbol, at) for at in (a, b))
+            more = b - a >= least
+            open_, a, b = open_[more], a[more], b[more]
+        low[open_], high[open_] = a, b
         return low, high
 
 
@@ -81,7 +106,8 @@ def repeated_earlier(rows: np.ndarray, doc: np.ndarray, first: np.ndarray, spec:
     index = FMIndex(symbols.ravel())
     windows = np.lib.stride_tricks.sliding_window_view(symbols, spec.window, axis=1)
     row, start = np.nonzero((windows > 0).all(axis=2))
-    low, high = index.search(windows[row, start])
+    low, high = index.search(windows[row, start], least=2)
+    row, start, low, high = (x[high > low] for x in (row, start, low, high))
     place = np.lexsort((np.arange(symbols.size) % width + np.repeat(first, width), np.repeat(doc, width)))
     order = np.empty(symbols.size, np.int64)  # rank of each place by document and position
     moved = np.append(True, np.diff(np.repeat(doc, width)[place]) != 0)
@@ -102,7 +128,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64) | np.uint64(1)
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 20, gram: int = 6) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 20, gram: int = 12) -> DataFrame:
     """Remove every word in a run of ``min_words`` that also starts earlier in the corpus.
 
     Earlier is in a document with a smaller id, or further ahead in the same one.

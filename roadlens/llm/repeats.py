@@ -209,7 +209,7 @@ def _compared(rows: DataFrame, spec: Repeats) -> DataFrame:
         matrix = np.frombuffer(b"".join(table.column("around").to_pylist()), spec.symbol_type).reshape(-1, spec.around)
         doc = table.column("doc_id").to_numpy()
         first = table.column("place").to_numpy().astype(np.int64) - spec.before
-        row, start, stop = spec.resolve(matrix.astype(np.uint64), doc, first, spec)
+        row, start, stop = spec.resolve(matrix, doc, first, spec)
         return pa.table({"doc_id": doc[row], "start": pa.array(first[row] + start, pa.int32()),
                          "stop": pa.array(first[row] + stop, pa.int32())})
 

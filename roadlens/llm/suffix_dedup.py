@@ -18,56 +18,46 @@ from pyspark.sql import DataFrame
 from roadlens.llm.repeats import Repeats, covered, repeated_spans
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in sorted order, by ranks of runs of doubling length."""
-    n, length = len(symbols), 1
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64) + 1
-    while True:
-        behind = np.zeros(n, np.int64)
-        behind[:max(0, n - length)] = rank[length:]
-        key = rank * (n + 1) + behind
-        order = np.argsort(key, kind="stable")
-        new = np.append(True, np.diff(key[order]) > 0) if n else np.empty(0, bool)
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if new.all():
-            return order
-        length *= 2
-
-
-def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Symbols that each sorted suffix shares with the one before it; 0 ends a text and is never shared."""
-    out = np.zeros(len(order), np.int64)
-    open_ = np.arange(1, len(order))
-    padded, length = np.append(symbols, 0), 0
-    while len(open_):
-        a, b = order[open_] + length, order[open_ - 1] + length
-        a, b = np.minimum(a, len(symbols)), np.minimum(b, len(symbols))
-        open_ = open_[(padded[a] == padded[b]) & (padded[a] != 0)]
-        length += 1
-        out[open_] = length
-    return out
-
-
-def maximal_repeats(symbols: np.ndarray, min_length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Length and all places of every maximal repeat of at least ``min_length`` symbols.
-
-    Texts in ``symbols`` are set apart by 0. A repeat is maximal if its places
+def sorted_suffixes(texts: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The enhanced suffix array: place of each suffix in sorted order, and symbols shared with the one before.
+
+    ``texts`` has one text of 8-bit symbols per row, filled up with 0, which is
+    never shared. Places are row and start; suffixes below ``min_length`` symbols are left out.
+    """
+    width = texts.shape[1]
+    padded = np.pad(texts, ((0, 0), (0, max(0, width - min_length))))
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)
+    row, start = np.nonzero(texts[:, min_length - 1:] * (texts[:, :max(0, width - min_length + 1)] > 0))
+    suffixes = suffixes[row, start]
+    order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+    suffixes = suffixes[order]
+    shared = np.zeros(len(order), np.int64)
+    for at in range(1, len(order), 1 << 16):
+        here, above = suffixes[at:at + (1 << 16)], suffixes[at - 1:at + (1 << 16) - 1]
+        differs = np.ones((len(here), width + 1), bool)
+        differs[:, :-1] = (here != above[:len(here)]) | (here == 0)
+        shared[at:at + (1 << 16)] = differs.argmax(axis=1)
+    return row[order], start[order], shared
+
+
+def maximal_repeats(texts: np.ndarray, min_length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length and all places (rows, starts) of every maximal repeat of at least ``min_length`` symbols.
+
+    ``texts`` is as in ``sorted_suffixes``. A repeat is maximal if its places
     differ in the symbol before and in the symbol behind; a text's edge differs
     from everything.
     """
-    order = suffix_array(symbols)
-    shared = common_prefixes(symbols, order)
-    left = np.append(0, symbols)[order]
-    changes = np.cumsum(np.append(True, (left[1:] != left[:-1]) | (left[1:] == 0))).tolist() if len(order) else []
+    row, start, shared = sorted_suffixes(texts, min_length)
+    left = np.where(start > 0, texts[row, start - 1], 0)
+    changes = np.cumsum(np.append(True, (left[1:] != left[:-1]) | (left[1:] == 0))).tolist() if len(row) else []
     deep = np.flatnonzero(shared >= min_length)
     last, stack = -2, []  # (common length, first suffix) of the intervals that are open
 
-    def close(until: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+    def close(until: int, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         while stack and stack[-1][0] > until:
             length, first = stack.pop()
             if changes[end] != changes[first]:
-                yield length, order[first:end + 1]
+                yield length, row[first:end + 1], start[first:end + 1]
             if until >= min_length and (not stack or stack[-1][0] < until):
                 stack.append((until, first))
 
@@ -83,23 +73,20 @@ def maximal_repeats(symbols: np.ndarray, min_length: int) -> Iterator[tuple[int,
 
 def repeated_in_later_documents(rows: np.ndarray, doc: np.ndarray, first: np.ndarray, spec: Repeats):
     """Stretches of ``rows`` that are in a maximal repeat which a smaller document has too."""
-    width = rows.shape[1] + 1
-    symbols = np.concatenate([rows, np.zeros((len(rows), 1), rows.dtype)], axis=1).ravel()
-    places, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for length, found in maximal_repeats(symbols, spec.window):
-        owners = doc[found // width]
-        later = found[owners > owners.min()]
-        places.append(later)
-        lengths.append(np.full(len(later), length))
-    row, start = np.divmod(np.concatenate(places), width)
-    return row, start, start + np.concatenate(lengths)
+    found = [(np.empty(0, np.int64),) * 3]
+    for length, row, start in maximal_repeats(rows, spec.window):
+        owners = doc[row]
+        later = owners > owners.min()
+        found.append((row[later], start[later], start[later] + length))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def text_bytes(text: str | None) -> np.ndarray:
+    """UTF-8 bytes plus one. UTF-8 has no byte above 0xF4, so they still fit 8 bits."""
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint64) + np.uint64(1)
 
 
-def drop_repeated_strings(docs: DataFrame, min_bytes: int = 50, gram: int = 20) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, min_bytes: int = 50, gram: int = 24) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that also starts in a document with a smaller id.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per
@@ -109,7 +96,7 @@ def drop_repeated_strings(docs: DataFrame, min_bytes: int = 50, gram: int = 20)
     that repeat an id are one document, and those without an id stay whole.
     ``gram`` steers the cost, not the result.
     """
-    spec = Repeats(text_bytes, min_bytes, gram, True, repeated_in_later_documents, "<u2")
+    spec = Repeats(text_bytes, min_bytes, gram, True, repeated_in_later_documents, "u1")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
