@@ -52,7 +52,7 @@ def gps_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams = DEFAU
                       lake: Lake | None = None) -> DataFrame:
     """Load landed GPS under the declared schema and append it to bronze GPS."""
     L = Layers(spark, data_dir, run)
-    lake = lake or fresh_lake(spark)
+    lake = lake or session_lake(spark, data_dir)
     raw = L.raw.gps()
     return ingest_bronze(lake, raw, L.raw.path("gps_readings"), BRONZE_GPS, GPS_BRONZE_COLUMNS, run.now,
                          quality.raw_gps_checks(raw), quality.raw_profile(raw, "gps"))
@@ -62,7 +62,7 @@ def telemetry_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams =
                             lake: Lake | None = None) -> DataFrame:
     """Load landed telemetry under the declared schema and append it to bronze telemetry."""
     L = Layers(spark, data_dir, run)
-    lake = lake or fresh_lake(spark)
+    lake = lake or session_lake(spark, data_dir)
     raw = L.raw.telemetry()
     return ingest_bronze(lake, raw, L.raw.path("telemetry_readings"), BRONZE_TELEMETRY, TEL_BRONZE_COLUMNS,
                          run.now, quality.raw_telemetry_checks(raw), quality.raw_profile(raw, "telemetry"))
@@ -72,7 +72,7 @@ def trips_to_gps_points(spark: SparkSession, data_dir: str, run: RunParams = DEF
                         lake: Lake | None = None) -> DataFrame:
     """Turn taxi trips into GPS points, append them to bronze GPS and record a trip profile."""
     L = Layers(spark, data_dir, run)
-    lake = lake or fresh_lake(spark)
+    lake = lake or session_lake(spark, data_dir)
     trips = L.raw.trips()
     points = trips_to_points(trips)
     lake.append(stamp_audit(points.drop("point_type"), L.raw.path("trips"), run.now).select(*GPS_BRONZE_COLUMNS),
@@ -134,8 +134,7 @@ def table_compaction(spark: SparkSession, data_dir: str, run: RunParams = DEFAUL
     """Rewrite the clean GPS table into fewer files sorted by vehicle and time, then switch to it."""
     lake = fresh_lake(spark)
     gps = Layers(spark, data_dir, run).gps_clean()
-    # A deliberately fragmented table, as many small appends leave it.
-    lake.replace(gps.repartition(16), *SILVER_GPS, partition_by=["event_date"])
+    lake.replace(gps, *SILVER_GPS, partition_by=["event_date"])
     source = lake.path(*SILVER_GPS)
     dest = f"{source}__compacted"
     out = rewrite_clustered(spark, source, dest, ["event_date"], ["vehicle_id", "event_timestamp"])

@@ -24,9 +24,9 @@ from roadlens.sources.lake import Lake, session_lake
 
 def training_table(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
                    lake: Lake | None = None) -> DataFrame:
-    """The feature history, stored once per session lake, with the seeded split."""
+    """The feature history of the run's dates, stored once per session lake, with the seeded split."""
     lake = lake or session_lake(spark, data_dir)
-    name = "training_rows"
+    name = f"training_rows_{run.span_start:%Y%m%d}_{run.span_end:%Y%m%d}_{run.now:%Y%m%d%H%M%S}"
     if not lake.exists("ml", name):
         hist = Layers(spark, data_dir, run).feature_history()
         lake.replace(M.stratified_split(hist), "ml", name)

@@ -27,20 +27,13 @@ from roadlens.functions.series import DEFAULT_BUCKET_SECONDS
 from roadlens.operators.gps import (CLEAN_GPS_COLUMNS, GPS_TIEBREAK, dedup_latest, dedup_with_previous, derive_segments,
                                     filtered_gps)
 from roadlens.operators.telemetry import CLEAN_TELEMETRY_COLUMNS, clean_telemetry
-from roadlens.sources.lake import Lake
+from roadlens.sources.lake import Lake, read_if_present
 from roadlens.sources.raw import as_timestamp
 
 RAW_GPS_COLUMNS = ["vehicle_id", "timestamp", "latitude", "longitude", "speed", "heading", "altitude",
                    "gps_accuracy", "_ingestion_time", "_source_file"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _silver_as_raw(silver: DataFrame) -> DataFrame:
     """Stored clean rows renamed back to raw names, ranked below any new copy."""
     return silver.select(
@@ -69,7 +62,7 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> list[dt.date]:
     """Upsert new raw GPS rows into the clean GPS table; returns the rewritten dates."""
     path = lake.path(layer, name)
-    silver = _read_or_none(spark, path)
+    silver = read_if_present(spark, path)
     new_points = dedup_latest(filtered_gps(new_raw).select(*RAW_GPS_COLUMNS), tiebreak=GPS_TIEBREAK)
     new_points = lake.materialize(new_points, "gps-new")
     dates = gps_dates_to_rewrite(new_points, silver)
@@ -100,7 +93,7 @@ def update_clean_telemetry(spark: SparkSession, lake: Lake, new_raw: DataFrame,
                            layer: str = "silver", name: str = "vehicle_telemetry_clean") -> list[dt.date]:
     """Upsert new raw telemetry into the clean table, rewriting only touched dates."""
     path = lake.path(layer, name)
-    silver = _read_or_none(spark, path)
+    silver = read_if_present(spark, path)
     fresh = lake.materialize(clean_telemetry(new_raw, now), "tel-new")
     dates = sorted(r["event_date"] for r in fresh.select("event_date").distinct().collect())
     if not dates:

@@ -2,14 +2,16 @@
 
 All metrics are DataFrame aggregates, so they work on scored tables of any
 size. The exact ROC curve and area need running totals over distinct scores;
-those are computed as a distributed prefix sum (range-partition the distinct
-scores, total each partition, offset by the totals of earlier partitions), so
+those are computed as a distributed prefix sum (cut the distinct scores into
+slices, total each slice, offset by the totals of higher slices), so
 no single task has to sort every score. ``roc_auc_binned`` is the bounded
 approximation for very large inputs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,13 +92,14 @@ def score_counts(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
 def _descending_running_totals(counts: DataFrame, by: list[str]) -> DataFrame:
     """Adds cum_pos and cum_neg: totals over scores >= this one, within ``by``.
 
-    Distinct scores are range-partitioned (descending) so each task holds one
-    contiguous slice; partition totals, offset by all earlier partitions, turn
-    per-slice running sums into global ones.
+    Distinct scores are cut into slices between fixed bounds, fetched once, so a
+    score is in the same slice wherever the plan uses it. Slice totals, offset by
+    all slices of higher scores, turn per-slice running sums into global ones.
     """
     n_parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    sliced = counts.repartitionByRange(n_parts, *by, F.col("probability").desc()).withColumn(
-        "_slice", F.spark_partition_id())
+    bounds = counts.agg(F.percentile_approx("probability", [i / n_parts for i in range(n_parts)])).first()[0] or []
+    above = [F.when(F.col("probability") <= b, 1).otherwise(0) for b in sorted(set(bounds))]
+    sliced = counts.withColumn("_slice", reduce(lambda a, b: a + b, above, F.lit(0)))
     in_slice = Window.partitionBy(*by, "_slice").orderBy(F.desc("probability")).rowsBetween(
         Window.unboundedPreceding, 0)
     sliced = sliced.withColumns({"_cp": F.sum("pos").over(in_slice), "_cn": F.sum("neg").over(in_slice)})
@@ -105,8 +108,7 @@ def _descending_running_totals(counts: DataFrame, by: list[str]) -> DataFrame:
     offsets = totals.select(*by, "_slice",
                             F.coalesce(F.sum("_sp").over(before), F.lit(0)).alias("_op"),
                             F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_on"))
-    # One row per (group, partition): bounded by the partition count.
-    j = sliced.join(F.broadcast(offsets), [*by, "_slice"])
+    j = sliced.join(offsets, [*by, "_slice"])
     return j.withColumns({"cum_pos": F.col("_cp") + F.col("_op"), "cum_neg": F.col("_cn") + F.col("_on")}).drop(
         "_slice", "_cp", "_cn", "_op", "_on")
 

@@ -8,6 +8,7 @@ counted, never removed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,9 +142,10 @@ def _rule_rows(df: DataFrame, table: str, rules: list[tuple[str, F.Column]]) ->
 
 
 def _extra_rows_per_key(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key (NULL keys group together, as in GROUP BY)."""
+    """Rows beyond the first per key; a key with a NULL in it breaks no uniqueness rule."""
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return g.agg(F.sum(F.col("n") - 1).alias("v"), F.sum("n").alias("rows")).select(
+    whole = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
+    return g.agg(F.sum(F.when(whole, F.col("n") - 1)).alias("v"), F.sum("n").alias("rows")).select(
         F.lit(table).alias("table_name"), F.lit("unique:" + ",".join(keys)).alias("rule"),
         F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))

@@ -16,6 +16,7 @@ import hashlib
 import math
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_roadlens_checkpoints"
     sc.setCheckpointDir(configured)
@@ -39,6 +42,16 @@ def new_run_dir(spark: SparkSession, tag: str) -> str:
     return f"{scratch_root(spark)}/{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path. Any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -87,11 +100,7 @@ class Lake:
         self.spark.sql(f"REFRESH TABLE {ident}")
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_present(self.spark, self.path(layer, name)) is not None
 
     # -- reads ----------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
@@ -181,6 +190,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite")
      .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))

@@ -123,12 +123,11 @@ def merge_hourly(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: in
     dates = [r["window_date"] for r in part.select("window_date").distinct().collect()]
     if not dates:
         return
-    try:
+    existing, done = None, set()
+    if lake.exists(*table):
         existing = lake.read(*table).where(F.col("window_date").isin(dates))
         done = {r["window_date"] for r in existing.where(F.col("_batch_id") >= batch_id)
                 .select("window_date").distinct().collect()}
-    except Exception:
-        existing, done = None, set()
     todo = [d for d in dates if d not in done]
     if not todo:
         return
