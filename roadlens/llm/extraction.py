@@ -67,10 +67,11 @@ class Page(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             tag = self.elements[self.open[at]].tag
             if tag in tags:
-                for i in self.open[at:]:
-                    self.counts[self.elements[i].tag] -= 1
+                closed = [self.elements[i].tag for i in self.open[at:]]
+                self.counts.subtract(closed)
                 del self.open[at:]
-                self.pieces.append((0, ""))
+                if not BLOCKS.isdisjoint(closed):
+                    self.pieces.append((0, ""))
                 return
             if tag in stop:
                 return
