@@ -190,6 +190,8 @@ def _surroundings(docs: DataFrame, asked: DataFrame, spec: Repeats) -> DataFrame
                 own = np.concatenate([gap, spec.symbols(text.as_py()), gap]).astype(spec.symbol_type)
                 shard, place = (places.values.field(i).to_numpy() for i in range(2))
                 fits = place + 2 * spec.window <= len(own)  # a row that repeats an id may have another text
+                if not fits.any():
+                    continue
                 shard, place = shard[fits], place[fits]
                 around = np.lib.stride_tricks.sliding_window_view(own, spec.around)[place + spec.gram]
                 yield pa.RecordBatch.from_pydict(
