@@ -122,7 +122,7 @@ def plan_probes(sample: np.ndarray, rows: int, max_bits: int) -> list[tuple[list
             seen = np.unique(sample & mask, return_counts=True)[1].astype(float)
             measured = (seen * (seen - 1)).sum() / max(1, len(sample) * (len(sample) - 1))
             agreeing.append(max(measured, 2.0 ** -len(own)))
-        cost, radii = allocate(agreeing, [len(own) for own in dealt], rows, max_bits - parts + 1)
+        cost, radii = allocate(agreeing, [len(own) for own in dealt], max(1, rows), max_bits - parts + 1)
         plans.append((cost, [(own, r) for own, r in zip(dealt, radii) if r >= 0]))
     return min(plans, key=lambda p: p[0])[1]
 
