@@ -30,7 +30,7 @@ def time_bucket(ts, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
 def with_neighbours(df: DataFrame, key: list[str], order: list[str], cols: list[str],
                     direction: str = "prev", bucket: str | None = None,
                     prefix: str | None = None, boundary_source: DataFrame | None = None,
-                    boundary_order: list[str] | None = None) -> DataFrame:
+                    boundary_order: list[str] | None = None, null_keys: bool = True) -> DataFrame:
     """Add ``<prefix><col>`` holding ``col`` of the previous (or next) row of the key.
 
     ``order`` lists column names giving a total ascending order inside a key.
@@ -40,7 +40,9 @@ def with_neighbours(df: DataFrame, key: list[str], order: list[str], cols: list[
     ``order``) say where each bucket's last (first) row is taken from; a
     caller that deduplicates ``df`` passes its pre-dedup rows with an order
     that ends in the dedup tie-breakers, so the summary picks the kept copy.
-    NULL keys form one group, as in SQL window partitions.
+    NULL keys form one group, as in SQL window partitions. If the caller has
+    dropped them, ``null_keys=False`` joins the summary by plain equality, which
+    keeps the rows where the windows have put them instead of shuffling again.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
@@ -68,8 +70,9 @@ def with_neighbours(df: DataFrame, key: list[str], order: list[str], cols: list[
         F.col(bucket).alias("_nb_bucket"),
         shift("_nb_boundary").over(ws).alias("_nb_carry"),
     )
+    same = Column.eqNullSafe if null_keys else Column.__eq__
     cond = reduce(lambda a, b: a & b,
-                  [out[k].eqNullSafe(summary[f"_nb_k_{i}"]) for i, k in enumerate(key)]
+                  [same(out[k], summary[f"_nb_k_{i}"]) for i, k in enumerate(key)]
                   + [out[bucket] == summary["_nb_bucket"]])
     joined = out.join(summary, cond, "left")
     fixed = {f"{prefix}{c}": F.when(F.col(edge), F.col("_nb_carry")[c]).otherwise(F.col(f"{prefix}{c}"))

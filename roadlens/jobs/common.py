@@ -1,16 +1,20 @@
 """Shared pieces of the runnable jobs: run parameters and the layered builds.
 
 A job takes ``(spark, data_dir)`` where ``data_dir`` holds the landed tables.
-Builders here return lazy DataFrames; jobs that own a table write it through
-the lake and return the table read back.
+``Layers`` returns lazy DataFrames; jobs that own a table write it through the
+lake and return the table read back. Reports read ``StoredLayers``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadlens.config import DATA_SPAN, DEFAULT_AS_OF, DEFAULT_NOW
 from roadlens.operators.features import date_range, prediction_features
@@ -18,6 +22,7 @@ from roadlens.operators.gps import clean_gps
 from roadlens.operators.health import health_summary
 from roadlens.operators.kpis import daily_kpis
 from roadlens.operators.telemetry import clean_telemetry
+from roadlens.sources.lake import new_run_dir, partitioned_writer, read_if_present
 from roadlens.sources.raw import RawTables
 
 
@@ -64,3 +69,48 @@ class Layers:
         """Prediction features of every date of the span, each with its own window."""
         dates = date_range(self.run.span_start, self.run.span_end)
         return prediction_features(self.telemetry_clean(), self.raw.vehicles(), self.raw.maintenance(), dates)
+
+
+class StoredLayers(Layers):
+    """Silver and gold tables of one data folder, each built on first use and then read back.
+
+    A session builds a table once for the same input files and run dates. New
+    files or other dates get a table of their own, so a report never sees old rows.
+    """
+
+    FEEDS = ("gps_readings", "telemetry_readings")
+    FEATURE_SOURCES = ("telemetry_readings", "vehicles", "maintenance_logs")
+
+    def table(self, name: str, sources: tuple[str, ...], dates: tuple, build: Callable[[], DataFrame],
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """The stored result of ``build``, which depends on the landed ``sources`` and on ``dates``."""
+        parts = name, self.data_dir, self.raw.version(*sources), *map(str, (self.run.now, *dates))
+        key = "roadlens.table." + hashlib.sha256("|".join(parts).encode()).hexdigest()
+        known = json.loads(self.spark.conf.get(key, "null"))
+        stored = known and read_if_present(self.spark, known["path"], StructType.fromJson(known["schema"]))
+        if stored is not None:
+            return stored
+        rows, path = build(), new_run_dir(self.spark, name)
+        partitioned_writer(rows, partition_by).parquet(path)
+        self.spark.conf.set(key, json.dumps({"path": path, "schema": rows.schema.jsonValue()}))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def gps_clean(self) -> DataFrame:
+        return self.table("gps-clean", self.FEEDS[:1], (), super().gps_clean, ("event_date",))
+
+    def telemetry_clean(self) -> DataFrame:
+        return self.table("telemetry-clean", self.FEEDS[1:], (), super().telemetry_clean, ("event_date",))
+
+    def kpis(self) -> DataFrame:
+        return self.table("kpis", self.FEEDS, (), super().kpis, ("report_date",))
+
+    def health(self) -> DataFrame:
+        return self.table("health", self.FEEDS[1:], (self.run.as_of,), super().health)
+
+    def features(self, require_rows: bool = True) -> DataFrame:
+        build = super().features
+        return self.table(f"features-{require_rows}", self.FEATURE_SOURCES, (self.run.as_of,), lambda: build(require_rows))
+
+    def feature_history(self) -> DataFrame:
+        return self.table("feature-history", self.FEATURE_SOURCES, (self.run.span_start, self.run.span_end),
+                          super().feature_history, ("feature_date",))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.config import Costs
-from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
+from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.operators.features import FEATURE_TABLE_COLUMNS, LABEL
 from roadlens.plans import diagnostics as DG
 from roadlens.plans import evaluation as E
@@ -22,21 +22,16 @@ from roadlens.plans import models as M
 from roadlens.sources.lake import Lake, session_lake
 
 
-def training_table(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
-                   lake: Lake | None = None) -> DataFrame:
-    """The feature history of the run's dates, stored once per session lake, with the seeded split."""
-    lake = lake or session_lake(spark, data_dir)
-    name = f"training_rows_{run.span_start:%Y%m%d}_{run.span_end:%Y%m%d}_{run.now:%Y%m%d%H%M%S}"
-    if not lake.exists("ml", name):
-        hist = Layers(spark, data_dir, run).feature_history()
-        lake.replace(M.stratified_split(hist), "ml", name)
-    return lake.read("ml", name)
+def training_table(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """The feature history of the run's dates with the seeded split, stored once for the same input files."""
+    L = StoredLayers(spark, data_dir, run)
+    return L.table("training-rows", L.FEATURE_SOURCES, (run.span_start, run.span_end),
+                   lambda: M.stratified_split(L.feature_history()))
 
 
-def model_rows(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
-               lake: Lake | None = None) -> DataFrame:
+def model_rows(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Training table with NULL features as 0 and an int label, ready for fitting."""
-    return M.prepare(training_table(spark, data_dir, run, lake))
+    return M.prepare(training_table(spark, data_dir, run))
 
 
 def stratified_split(spark, data_dir, run: RunParams = DEFAULT_RUN):
@@ -46,7 +41,7 @@ def stratified_split(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 def _fit_and_score(spark, data_dir, kind: str, run: RunParams = DEFAULT_RUN, lake: Lake | None = None):
     lake = lake or session_lake(spark, data_dir)
-    t = model_rows(spark, data_dir, run, lake)
+    t = model_rows(spark, data_dir, run)
     model = M.fit(t.where(~F.col("is_test")), M.PRESETS[kind])
     M.save_model(model, lake.path("models", kind))
     return model, M.score(model, t)
@@ -71,7 +66,7 @@ def boosted_maintenance_model(spark, data_dir, run: RunParams = DEFAULT_RUN):
 def maintenance_model_training(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Fit all three classifiers on one split, evaluate on test rows, mark and save the best."""
     lake = session_lake(spark, data_dir)
-    t = model_rows(spark, data_dir, run, lake)
+    t = model_rows(spark, data_dir, run)
     M.check_training_rows(t.where(~F.col("is_test")))
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     scored_tests, importances, params = [], [], []
@@ -113,7 +108,7 @@ def maintenance_batch_scoring(spark: SparkSession, data_dir: str, run: RunParams
     if not lake.exists("ml", "best_model"):
         maintenance_model_training(spark, data_dir, run)
     model = M.load_model(lake.path("models", "best"))
-    feats = M.prepare(Layers(spark, data_dir, run).features())
+    feats = M.prepare(StoredLayers(spark, data_dir, run).features())
     scored = E.prediction_actions(M.score(model, feats))
     out = scored.select("feature_date", "vehicle_id", "prediction", "probability", "confidence",
                         "total_anomaly_count", "action")
@@ -166,7 +161,7 @@ def compare_models(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 
 def business_impact(spark, data_dir, run: RunParams = DEFAULT_RUN, costs: Costs = Costs()):
-    feats = Layers(spark, data_dir, run).features()
+    feats = StoredLayers(spark, data_dir, run).features()
     recall = E.binary_metrics(_stand_in(spark, data_dir, run)).select("recall")
     return E.business_impact(feats, recall, costs)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
+from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.jobs.layers import GOLD_HEALTH, GOLD_KPIS
 from roadlens.operators.driving import driving_events as driving_events_op
 from roadlens.operators.driving import sensor_trend
@@ -25,21 +25,21 @@ DETAIL_IDS = ("VEH-0001000", "VEH-0000100")
 # -- health snapshot --------------------------------------------------------
 
 def health_overview(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.health_overview(Layers(spark, data_dir, run).health())
+    return R.health_overview(StoredLayers(spark, data_dir, run).health())
 
 
 def maintenance_priority(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.maintenance_priority(Layers(spark, data_dir, run).health())
+    return R.maintenance_priority(StoredLayers(spark, data_dir, run).health())
 
 
 def due_for_maintenance(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.due_for_maintenance(Layers(spark, data_dir, run).health())
+    return R.due_for_maintenance(StoredLayers(spark, data_dir, run).health())
 
 
 def _views(spark: SparkSession, data_dir: str, run: RunParams) -> tuple:
     """Store the snapshot and KPI tables, then (re)create the dashboard views over them."""
     lake = fresh_lake(spark)
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     lake.replace(L.health(), *GOLD_HEALTH)
     lake.replace_partitions(L.kpis(), *GOLD_KPIS, partition_by=["report_date"])
     return R.create_views(spark, "gold.vehicle_health_summary", "gold.fleet_performance_kpis")
@@ -66,90 +66,90 @@ def daily_fleet_performance(spark, data_dir, run: RunParams = DEFAULT_RUN):
 # -- KPI reports -------------------------------------------------------------
 
 def performance_trend(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.performance_trend(Layers(spark, data_dir, run).kpis())
+    return R.performance_trend(StoredLayers(spark, data_dir, run).kpis())
 
 
 def most_efficient(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.most_efficient(Layers(spark, data_dir, run).kpis(), run.as_of)
+    return R.most_efficient(StoredLayers(spark, data_dir, run).kpis(), run.as_of)
 
 
 def least_efficient(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.least_efficient(Layers(spark, data_dir, run).kpis(), run.as_of)
+    return R.least_efficient(StoredLayers(spark, data_dir, run).kpis(), run.as_of)
 
 
 def anomaly_leaders(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.anomaly_leaders(Layers(spark, data_dir, run).kpis(), run.as_of)
+    return R.anomaly_leaders(StoredLayers(spark, data_dir, run).kpis(), run.as_of)
 
 
 def anomaly_trend(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.anomaly_trend(Layers(spark, data_dir, run).kpis())
+    return R.anomaly_trend(StoredLayers(spark, data_dir, run).kpis())
 
 
 def maintenance_cost_estimate(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.maintenance_cost_estimate(Layers(spark, data_dir, run).kpis(), run.as_of)
+    return R.maintenance_cost_estimate(StoredLayers(spark, data_dir, run).kpis(), run.as_of)
 
 
 def operational_summary(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.operational_summary(Layers(spark, data_dir, run).kpis())
+    return R.operational_summary(StoredLayers(spark, data_dir, run).kpis())
 
 
 def executive_summary(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.executive_summary(Layers(spark, data_dir, run).kpis())
+    return R.executive_summary(StoredLayers(spark, data_dir, run).kpis())
 
 
 def top_risk_vehicles(spark, data_dir, run: RunParams = DEFAULT_RUN, date: dt.date = TOP_RISK_DATE):
     """Which ten vehicles had the highest maintenance risk on ``date``?"""
-    return R.top_risk(Layers(spark, data_dir, run).kpis(), date)
+    return R.top_risk(StoredLayers(spark, data_dir, run).kpis(), date)
 
 
 def sensor_anomaly_leaders(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.sensor_anomaly_leaders(Layers(spark, data_dir, run).telemetry_clean())
+    return R.sensor_anomaly_leaders(StoredLayers(spark, data_dir, run).telemetry_clean())
 
 
 # -- feature-table reports ------------------------------------------------------
 
 def flagged_vehicles(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.flagged_vehicles(Layers(spark, data_dir, run).features())
+    return R.flagged_vehicles(StoredLayers(spark, data_dir, run).features())
 
 
 def label_summary(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.label_summary(Layers(spark, data_dir, run).features())
+    return R.label_summary(StoredLayers(spark, data_dir, run).features())
 
 
 def savings_estimate(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return R.savings_estimate(Layers(spark, data_dir, run).features())
+    return R.savings_estimate(StoredLayers(spark, data_dir, run).features())
 
 
 # -- quality and monitoring ---------------------------------------------------
 
 def raw_profile(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     return Q.raw_profile(L.raw.gps(), "gps").unionByName(Q.raw_profile(L.raw.telemetry(), "telemetry"))
 
 
 def raw_gps_checks(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return Q.raw_gps_checks(Layers(spark, data_dir, run).raw.gps())
+    return Q.raw_gps_checks(StoredLayers(spark, data_dir, run).raw.gps())
 
 
 def raw_telemetry_checks(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return Q.raw_telemetry_checks(Layers(spark, data_dir, run).raw.telemetry())
+    return Q.raw_telemetry_checks(StoredLayers(spark, data_dir, run).raw.telemetry())
 
 
 def clean_gps_report(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return Q.clean_gps_report(Layers(spark, data_dir, run).gps_clean())
+    return Q.clean_gps_report(StoredLayers(spark, data_dir, run).gps_clean())
 
 
 def clean_telemetry_report(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return Q.clean_telemetry_report(Layers(spark, data_dir, run).telemetry_clean())
+    return Q.clean_telemetry_report(StoredLayers(spark, data_dir, run).telemetry_clean())
 
 
 def data_freshness(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     return Q.data_freshness(L.gps_clean(), L.telemetry_clean(), L.kpis(), run.now)
 
 
 def layer_counts(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     return Q.layer_counts({
         "gps_tracking_raw": (L.raw.gps(), "ingestion_date"),
         "vehicle_telemetry_raw": (L.raw.telemetry(), "ingestion_date"),
@@ -160,51 +160,51 @@ def layer_counts(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 
 def recent_runs(spark, data_dir, run: RunParams = DEFAULT_RUN, job_name: str = SCHEDULED_JOB):
-    return Q.recent_runs(Layers(spark, data_dir, run).raw.job_runs(), job_name)
+    return Q.recent_runs(StoredLayers(spark, data_dir, run).raw.job_runs(), job_name)
 
 
 def task_failures(spark, data_dir, run: RunParams = DEFAULT_RUN, job_name: str = SCHEDULED_JOB):
-    return Q.task_failures(Layers(spark, data_dir, run).raw.task_runs(), job_name, run.now)
+    return Q.task_failures(StoredLayers(spark, data_dir, run).raw.task_runs(), job_name, run.now)
 
 
 def constraint_violations(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    raw = Layers(spark, data_dir, run).raw
+    raw = StoredLayers(spark, data_dir, run).raw
     return Q.constraint_violations(raw.gps(), raw.telemetry(), raw.deliveries(), raw.maintenance(), raw.vehicles())
 
 
 def sensor_outliers(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return Q.sensor_outliers(Layers(spark, data_dir, run).telemetry_clean())
+    return Q.sensor_outliers(StoredLayers(spark, data_dir, run).telemetry_clean())
 
 
 # -- behaviour, trends and weather ---------------------------------------------
 
 def driving_events(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     return driving_events_op(L.gps_clean(), L.telemetry_clean())
 
 
 def battery_trend(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    return sensor_trend(Layers(spark, data_dir, run).telemetry_clean(), run.as_of, "battery_voltage_v")
+    return sensor_trend(StoredLayers(spark, data_dir, run).telemetry_clean(), run.as_of, "battery_voltage_v")
 
 
 def weather_ingest(spark, data_dir, run: RunParams = DEFAULT_RUN):
     """Clean hourly weather, written partitioned by date; returns the stored rows."""
     lake = fresh_lake(spark)
-    w = clean_weather(Layers(spark, data_dir, run).raw.weather())
+    w = clean_weather(StoredLayers(spark, data_dir, run).raw.weather())
     lake.replace(w.withColumn("report_date", F.to_date("hour")), "silver", "weather_clean",
                  partition_by=["report_date"])
     return lake.read("silver", "weather_clean").drop("report_date")
 
 
 def weather_exposure(spark, data_dir, run: RunParams = DEFAULT_RUN):
-    L = Layers(spark, data_dir, run)
+    L = StoredLayers(spark, data_dir, run)
     return weather_exposure_op(L.gps_clean(), clean_weather(L.raw.weather()), run.as_of)
 
 
 # -- dashboard snapshot ---------------------------------------------------------
 
 def _snap(spark, data_dir, run) -> DataFrame:
-    return Layers(spark, data_dir, run).raw.snapshot()
+    return StoredLayers(spark, data_dir, run).raw.snapshot()
 
 
 def risk_tiers(spark, data_dir, run: RunParams = DEFAULT_RUN):
@@ -279,9 +279,9 @@ def parameter_status(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 def trip_profile(spark, data_dir, run: RunParams = DEFAULT_RUN):
     from roadlens.operators.trips import trip_profile as op
-    return op(Layers(spark, data_dir, run).raw.trips())
+    return op(StoredLayers(spark, data_dir, run).raw.trips())
 
 
 def trips_by_vendor(spark, data_dir, run: RunParams = DEFAULT_RUN):
     from roadlens.operators.trips import trips_by_vendor as op
-    return op(Layers(spark, data_dir, run).raw.trips())
+    return op(StoredLayers(spark, data_dir, run).raw.trips())

@@ -67,6 +67,7 @@ def dedup_with_previous(points_df: DataFrame, bucket_seconds: int = DEFAULT_BUCK
     Rows are hash-partitioned once on (vehicle_id, time bucket); the dedup and
     the previous-point window both reuse that partitioning, so the whole step
     costs one shuffle of the feed plus a shuffle of the small bucket summary.
+    Rows have a vehicle and a timestamp (``require_keys``).
     """
     bucketed = points_df.withColumn("_bucket", time_bucket("timestamp", bucket_seconds))
     d = bucketed.repartition("vehicle_id", "_bucket")
@@ -78,7 +79,7 @@ def dedup_with_previous(points_df: DataFrame, bucket_seconds: int = DEFAULT_BUCK
     tiebreak = ["_ingestion_time", "_source_file", *GPS_TIEBREAK] if dedup else []
     d = with_neighbours(d, ["vehicle_id"], ["timestamp"], ["latitude", "longitude", "timestamp"],
                         direction="prev", bucket="_bucket", prefix="prev_",
-                        boundary_source=bucketed, boundary_order=["timestamp", *tiebreak])
+                        boundary_source=bucketed, boundary_order=["timestamp", *tiebreak], null_keys=False)
     return d.drop("_bucket")
 
 

@@ -63,14 +63,6 @@ def health_overview(health: DataFrame) -> DataFrame:
     ).orderBy(status_order())
 
 
-def fleet_health_overview(health: DataFrame) -> DataFrame:
-    """Body of the saved view: per status count, share and mean health, no order."""
-    g = health.groupBy("health_status").agg(F.count(F.lit(1)).alias("n"),
-                                            F.avg("overall_health_score").alias("h"))
-    return g.select("health_status", F.col("n").cast("long").alias("vehicle_count"),
-                    r(share_pct("n"), 2).alias("percentage"), r("h", 3).alias("avg_health_score"))
-
-
 def maintenance_priority(health: DataFrame, days: int = 7, k: int = 20) -> DataFrame:
     due = health.where(F.col("days_until_maintenance") <= days)
     return due.orderBy("days_until_maintenance", "overall_health_score", "vehicle_id").limit(k).select(
@@ -93,13 +85,6 @@ def due_for_maintenance(health: DataFrame, days: int = 7) -> DataFrame:
         "engine_temp_anomaly", "oil_pressure_anomaly", "tire_pressure_anomaly", "odometer_km")
 
 
-def maintenance_priority_list(health: DataFrame, days: int = 14) -> DataFrame:
-    return health.where(F.col("days_until_maintenance") <= days).orderBy(
-        "days_until_maintenance", "vehicle_id").select(
-        "vehicle_id", "health_status", "overall_health_score", "days_until_maintenance",
-        "engine_temp_c", "oil_pressure_psi", "battery_voltage_v", "last_reading_timestamp")
-
-
 # -- KPI reports ------------------------------------------------------------
 
 def performance_trend(kpis: DataFrame, k: int = 30) -> DataFrame:
@@ -227,16 +212,6 @@ def top_risk(kpis: DataFrame, date: dt.date, k: int = 10) -> DataFrame:
         "engine_temp_anomalies", "oil_pressure_anomalies", "tire_pressure_anomalies")
 
 
-def daily_fleet_performance(kpis: DataFrame) -> DataFrame:
-    """Body of the saved view: fleet totals per report date, unrounded."""
-    return kpis.groupBy("report_date").agg(
-        F.countDistinct("vehicle_id").cast("long").alias("active_vehicles"),
-        F.sum("total_distance_km").alias("total_distance_km"),
-        F.avg("avg_speed_kmh").alias("avg_speed_kmh"),
-        F.sum("estimated_fuel_consumed_l").alias("total_fuel_l"),
-        F.avg("avg_health_score").alias("avg_health_score"))
-
-
 def sensor_anomaly_leaders(tel: DataFrame, k: int = 10) -> DataFrame:
     g = tel.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("readings"),

@@ -15,10 +15,12 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -42,16 +44,25 @@ def new_run_dir(spark: SparkSession, tag: str) -> str:
     return f"{scratch_root(spark)}/{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is no such path. Any other failure is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def partitioned_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that puts each partition into few files.
+
+    Rows are gathered by partition first; adaptive execution splits the large
+    partitions over several tasks.
+    """
+    return df.hint("rebalance", *map(F.col, columns)).write.partitionBy(*columns) if columns else df.write
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -110,26 +121,20 @@ class Lake:
     def append(self, df: DataFrame, layer: str, name: str, partition_by=()) -> None:
         """Append rows; new columns are accepted (older files read them as NULL)."""
         self.ensure_namespace(layer)
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        partitioned_writer(df, partition_by).mode("append").parquet(self.path(layer, name))
         self._register(layer, name, bool(partition_by))
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by=()) -> None:
         """Replace all rows and the schema of a table."""
         self.ensure_namespace(layer)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        partitioned_writer(df, partition_by).mode("overwrite").parquet(self.path(layer, name))
         self._register(layer, name, bool(partition_by))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
         """Replace only the partitions present in ``df``; a rerun leaves the table unchanged."""
         self.ensure_namespace(layer)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(layer, name)))
+        (partitioned_writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.path(layer, name)))
         self._register(layer, name, True)
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:

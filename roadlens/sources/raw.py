@@ -77,6 +77,13 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.path(name), DECLARED[name])
 
+    def version(self, *names: str) -> str:
+        """A digest of the files of some tables, which changes with any file. Their contents aren't read."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load([self.path(n) for n in names]).coalesce(self.spark.sparkContext.defaultParallelism))
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(mark)).first()))
+
     def gps(self) -> DataFrame:
         return self.read("gps_readings")
 
