@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.jobs.layers import GOLD_HEALTH, GOLD_KPIS
+from roadlens.operators.deliveries import clean_deliveries, delay_hotspots, merge_current
 from roadlens.operators.driving import driving_events as driving_events_op
+from roadlens.operators.driving import driver_scorecard as driver_scorecard_op
+from roadlens.operators.driving import fleet_utilization as fleet_utilization_op
 from roadlens.operators.driving import sensor_trend
+from roadlens.operators.maintenance import service_compliance as service_compliance_op
 from roadlens.operators.weather import clean_weather, weather_exposure as weather_exposure_op
 from roadlens.plans import decisions as D
+from roadlens.plans import evaluation as E
 from roadlens.plans import quality as Q
 from roadlens.plans import reports as R
 from roadlens.sources.lake import fresh_lake
@@ -176,6 +181,14 @@ def sensor_outliers(spark, data_dir, run: RunParams = DEFAULT_RUN):
     return Q.sensor_outliers(StoredLayers(spark, data_dir, run).telemetry_clean())
 
 
+def telemetry_outlier_removal(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Store clean telemetry without extreme sensor values, beside the clean table."""
+    lake = fresh_lake(spark)
+    rows = Q.without_outliers(StoredLayers(spark, data_dir, run).telemetry_clean())
+    lake.replace(rows, "silver", "vehicle_telemetry_filtered", partition_by=["event_date"])
+    return lake.read("silver", "vehicle_telemetry_filtered").select(*rows.columns)
+
+
 # -- behaviour, trends and weather ---------------------------------------------
 
 def driving_events(spark, data_dir, run: RunParams = DEFAULT_RUN):
@@ -201,6 +214,38 @@ def weather_exposure(spark, data_dir, run: RunParams = DEFAULT_RUN):
     return weather_exposure_op(L.gps_clean(), clean_weather(L.raw.weather()), run.as_of)
 
 
+def fleet_utilization(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Which share of each day did every vehicle spend moving, idling and parked?"""
+    L = StoredLayers(spark, data_dir, run)
+    return fleet_utilization_op(L.gps_clean(), L.telemetry_clean())
+
+
+def driver_scorecard(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """How punctual is each driver, and how do they drive?"""
+    L = StoredLayers(spark, data_dir, run)
+    clean = clean_deliveries(merge_current(L.raw.deliveries()), keep=("actual_pickup_time", "actual_delivery_time"))
+    return driver_scorecard_op(clean, L.gps_clean())
+
+
+def route_delay_hotspots(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """In which regions and at which hours are deliveries latest?"""
+    current = merge_current(StoredLayers(spark, data_dir, run).raw.deliveries())
+    return delay_hotspots(clean_deliveries(current, keep=("destination_lat", "destination_lon", "scheduled_delivery_time")))
+
+
+def service_compliance(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Which active vehicles are past their next service, and when were they inspected?"""
+    L = StoredLayers(spark, data_dir, run)
+    return service_compliance_op(L.raw.vehicles(), L.raw.maintenance(), L.telemetry_clean(), run.as_of)
+
+
+def warning_backtest(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Did unplanned services follow the maintenance warnings of past days?"""
+    L = StoredLayers(spark, data_dir, run)
+    known = L.feature_history().where(F.col("feature_date") <= F.lit(run.span_end - dt.timedelta(days=7)))
+    return E.warning_backtest(known, L.raw.maintenance())
+
+
 # -- dashboard snapshot ---------------------------------------------------------
 
 def _snap(spark, data_dir, run) -> DataFrame:

@@ -3,6 +3,8 @@ cost per km, emergency flag and sanitised mechanic notes."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,22 @@ def clean_maintenance(logs: DataFrame, month_buckets: bool = True) -> DataFrame:
         F.when(km > 0, F.col("total_cost") / km).alias("cost_per_km"),
         F.coalesce(F.col("maintenance_type") == "EMERGENCY", F.lit(False)).alias("is_emergency"),
         clean_notes().alias("notes_clean"))
+
+
+def service_compliance(vehicles: DataFrame, logs: DataFrame, tel: DataFrame, as_of: dt.date) -> DataFrame:
+    """For every active vehicle: distance to or past its next service, and its last inspection.
+
+    The service due is the one noted on the latest date that notes any, the
+    nearest if that date has several. What isn't known is NULL.
+    """
+    odometer = (tel.where(F.col("event_date") <= F.lit(as_of)).groupBy("vehicle_id")
+                .agg(F.max("odometer_km").alias("odometer_km")))
+    due = F.col("next_service_due_km")
+    services = logs.where(F.col("maintenance_date") <= F.lit(as_of)).groupBy("vehicle_id").agg(
+        F.max_by(due, F.when(due.isNotNull(), F.struct("maintenance_date", -due))).alias("next_service_due_km"),
+        F.max(F.when(F.col("service_category") == "INSPECTION", F.col("maintenance_date"))).alias("last_inspection_date"))
+    overdue = F.col("odometer_km") - F.col("next_service_due_km")
+    return (vehicles.where("is_active").select("vehicle_id")
+            .join(odometer, "vehicle_id", "left").join(services, "vehicle_id", "left")
+            .select("vehicle_id", "odometer_km", "next_service_due_km", overdue.alias("km_overdue"),
+                    (overdue > 0).alias("is_overdue"), "last_inspection_date"))

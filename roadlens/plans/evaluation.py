@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.config import Costs
-from roadlens.functions.numeric import div0
+from roadlens.functions.numeric import count_true, div, div0
 
 MODEL_ORDER = ["logistic", "forest", "boosted"]
 
@@ -213,3 +213,20 @@ def prediction_actions(scored: DataFrame) -> DataFrame:
               .when((p == 0) & (F.col("total_anomaly_count") > 5), "MONITOR")
               .otherwise("NORMAL"))
     return d.withColumn("action", action)
+
+
+def warning_backtest(features: DataFrame, logs: DataFrame, days: int = 7) -> DataFrame:
+    """How many warnings of each feature date were followed by an unplanned service within ``days``.
+
+    Each unplanned service marks the dates it could have been warned of, so the
+    records meet the features by plain equality.
+    """
+    marked = (logs.where(F.col("maintenance_type").isin("CORRECTIVE", "EMERGENCY"))
+              .select("vehicle_id", F.explode(F.sequence(F.date_sub("maintenance_date", days),
+                                                         F.date_sub("maintenance_date", 1))).alias("feature_date"))
+              .distinct().withColumn("_came", F.lit(True)))
+    warned, came = F.col("will_require_maintenance_7d").cast("boolean"), F.col("_came")
+    counted = features.join(marked, ["vehicle_id", "feature_date"], "left").groupBy("feature_date").agg(
+        F.count(F.lit(1)).alias("vehicles"), count_true(warned).alias("warnings"),
+        count_true(came).alias("unplanned_services"), count_true(warned & came).alias("hits"))
+    return counted.select("*", div("hits", "warnings").alias("precision"), div("hits", "unplanned_services").alias("recall"))

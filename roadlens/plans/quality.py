@@ -211,23 +211,44 @@ def constraint_violations(gps: DataFrame, tel: DataFrame, deliveries: DataFrame,
     return out
 
 
-def sensor_outliers(tel: DataFrame, k: float = 3.0) -> DataFrame:
-    """Readings more than k sample standard deviations from their vehicle's mean.
+OUTLIER_SENSORS = ["engine_temp_c", "oil_pressure_psi", "avg_tire_pressure_psi", "battery_voltage_v"]
+
 
-    Per-(vehicle, sensor) statistics are an aggregate (combined map-side) and
-    are joined back; the join is skew-tolerant because adaptive execution
-    splits an oversized vehicle partition of the reading side.
+def _with_sensor_outliers(tel: DataFrame, k: float) -> DataFrame:
+    """Each reading with a struct ``_<sensor>`` of its vehicle's mean and stddev and whether it is an outlier.
+
+    The statistics are one row per vehicle, built by a partial aggregate; readings
+    meet them once, not once per sensor.
     """
-    sensors = ["engine_temp_c", "oil_pressure_psi", "avg_tire_pressure_psi", "battery_voltage_v"]
-    stack = ", ".join(f"'{s}', {s}" for s in sensors)
-    long = tel.select("vehicle_id", "event_timestamp",
-                      F.expr(f"stack({len(sensors)}, {stack}) AS (sensor, value)")).where(F.col("value").isNotNull())
-    stats = long.groupBy("vehicle_id", "sensor").agg(F.avg("value").alias("mean"),
-                                                     F.stddev_samp("value").alias("stddev"))
-    stats = stats.where(F.col("stddev").isNotNull() & (F.col("stddev") > 0))
-    j = long.join(stats, ["vehicle_id", "sensor"])
-    return j.where(F.abs(F.col("value") - F.col("mean")) > k * F.col("stddev")).select(
-        "vehicle_id", "event_timestamp", "sensor", "value", "mean", "stddev")
+    stats = tel.groupBy("vehicle_id").agg(*(f(s).alias(f"_{name}_{s}") for s in OUTLIER_SENSORS
+                                            for name, f in (("mean", F.avg), ("stddev", F.stddev_samp))))
+    joined = tel.join(stats, "vehicle_id")
+
+    def judged(s: str) -> F.Column:
+        mean, stddev = F.col(f"_mean_{s}"), F.col(f"_stddev_{s}")
+        out = (stddev > 0) & (F.abs(F.col(s) - mean) > k * stddev)
+        return F.struct(mean.alias("mean"), stddev.alias("stddev"), F.coalesce(out, F.lit(False)).alias("out"))
+
+    return joined.select(*(joined[c] for c in tel.columns), *(judged(s).alias(f"_{s}") for s in OUTLIER_SENSORS))
+
+
+def sensor_outliers(tel: DataFrame, k: float = 3.0) -> DataFrame:
+    """Readings more than k sample standard deviations from their vehicle's mean."""
+    columns = ["vehicle_id", "event_timestamp", *OUTLIER_SENSORS]
+    found = F.filter(F.array(*(F.struct(
+        F.lit(s).alias("sensor"), F.col(s).alias("value"), F.col(f"_{s}.mean").alias("mean"),
+        F.col(f"_{s}.stddev").alias("stddev"), F.col(f"_{s}.out").alias("out")) for s in OUTLIER_SENSORS)), lambda x: x["out"])
+    return (_with_sensor_outliers(tel.select(*columns), k)
+            .select("vehicle_id", "event_timestamp", F.inline(found)).drop("out"))
+
+
+def without_outliers(tel: DataFrame, k: float = 3.0) -> DataFrame:
+    """Every reading, with the values that ``sensor_outliers`` lists set to NULL and counted."""
+    columns = ["vehicle_id", "event_timestamp", *OUTLIER_SENSORS, "event_date"]
+    removed = sum((F.col(f"_{s}.out").cast("int") for s in OUTLIER_SENSORS), F.lit(0))
+    return _with_sensor_outliers(tel.select(*columns), k).select(
+        "vehicle_id", "event_timestamp", *(F.when(~F.col(f"_{s}.out"), F.col(s)).alias(s) for s in OUTLIER_SENSORS),
+        removed.alias("removed_values"), "event_date")
 
 
 # Reference SQL (DuckDB) over the landed tables, one statement per report.
