@@ -15,7 +15,9 @@ from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
 from roadlens.operators import features as feat
 from roadlens.operators.health import HEALTH_COLUMNS, latest_readings_as_of
 from roadlens.operators.kpis import KPI_COLUMNS
-from roadlens.operators.incremental import update_clean_gps, update_clean_telemetry
+from roadlens.operators.gps import CLEAN_GPS_COLUMNS
+from roadlens.operators.incremental import ARRIVAL, replace_clean_gps, update_clean_gps, update_clean_telemetry
+from roadlens.operators.telemetry import CLEAN_TELEMETRY_COLUMNS, clean_telemetry
 from roadlens.operators.trips import trips_to_points
 from roadlens.plans import quality
 from roadlens.sources.lake import (Lake, export_csv, fresh_lake, read_csv_export, rewrite_clustered,
@@ -107,27 +109,24 @@ INCREMENTAL_SINCE = dt.date(2024, 1, 20)
 def gps_silver_incremental(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
                            since: dt.date = INCREMENTAL_SINCE) -> DataFrame:
     """Build clean GPS from rows that arrived before ``since``, then apply the later arrivals."""
-    from roadlens.operators.gps import clean_gps
     L = Layers(spark, data_dir, run)
     lake = fresh_lake(spark)
     raw = L.raw.gps()
-    lake.replace(clean_gps(raw.where(F.col("ingestion_date") < F.lit(since)), run.now), *SILVER_GPS,
-                 partition_by=["event_date"])
+    replace_clean_gps(lake, raw.where(F.col("ingestion_date") < F.lit(since)), run.now)
     update_clean_gps(spark, lake, raw.where(F.col("ingestion_date") >= F.lit(since)), run.now)
-    return lake.read(*SILVER_GPS)
+    return lake.read(*SILVER_GPS).select(*CLEAN_GPS_COLUMNS)
 
 
 def telemetry_silver_incremental(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
                                  since: dt.date = INCREMENTAL_SINCE) -> DataFrame:
     """Build clean telemetry from rows that arrived before ``since``, then apply the later arrivals."""
-    from roadlens.operators.telemetry import clean_telemetry
     L = Layers(spark, data_dir, run)
     lake = fresh_lake(spark)
     raw = L.raw.telemetry()
-    lake.replace(clean_telemetry(raw.where(F.col("ingestion_date") < F.lit(since)), run.now), *SILVER_TELEMETRY,
-                 partition_by=["event_date"])
+    lake.replace(clean_telemetry(raw.where(F.col("ingestion_date") < F.lit(since)), run.now, keep=ARRIVAL),
+                 *SILVER_TELEMETRY, partition_by=["event_date"])
     update_clean_telemetry(spark, lake, raw.where(F.col("ingestion_date") >= F.lit(since)), run.now)
-    return lake.read(*SILVER_TELEMETRY)
+    return lake.read(*SILVER_TELEMETRY).select(*CLEAN_TELEMETRY_COLUMNS)
 
 
 def table_compaction(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:

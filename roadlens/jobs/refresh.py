@@ -43,8 +43,9 @@ class TaskFailed(RuntimeError):
     pass
 
 
-def _log(lake: Lake, spark: SparkSession, run_date: dt.date, key: str, start: dt.datetime,
-         end: dt.datetime, state: str) -> None:
+def log_task(lake: Lake, spark: SparkSession, run_date: dt.date, key: str, start: dt.datetime,
+             end: dt.datetime, state: str) -> None:
+    """Add one outcome to the task-run log."""
     row = spark.createDataFrame([(str(run_date), key, start, end, state)],
                                 "run_date string, task_key string, start_time timestamp, end_time timestamp, "
                                 "result_state string")
@@ -132,16 +133,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, lake: Lake, run: RunParams
             continue
         start = dt.datetime.now(dt.timezone.utc)
         if start > deadline:
-            _log(lake, spark, run.as_of, task.key, start, start, "TIMEDOUT")
+            log_task(lake, spark, run.as_of, task.key, start, start, "TIMEDOUT")
             raise TaskFailed(f"run exceeded {total_minutes} minutes before {task.key}")
         try:
             if fail_at == task.key:
                 raise TaskFailed(f"injected failure in {task.key}")
             _run_limited(spark, task)
         except Exception as exc:
-            _log(lake, spark, run.as_of, task.key, start, dt.datetime.now(dt.timezone.utc), "FAILED")
+            log_task(lake, spark, run.as_of, task.key, start, dt.datetime.now(dt.timezone.utc), "FAILED")
             raise TaskFailed(f"task {task.key} failed: {exc}") from exc
-        _log(lake, spark, run.as_of, task.key, start, dt.datetime.now(dt.timezone.utc), "SUCCESS")
+        log_task(lake, spark, run.as_of, task.key, start, dt.datetime.now(dt.timezone.utc), "SUCCESS")
     kpis = lake.read(*GOLD_KPIS).where(F.col("report_date") == F.lit(run.as_of))
     return kpis.select("report_date", "vehicle_id", "total_distance_km", "maintenance_risk_score",
                        "avg_health_score")

@@ -8,6 +8,7 @@ count toward the later point's date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def dedup_with_previous(points_df: DataFrame, bucket_seconds: int = DEFAULT_BUCK
 
 
 def derive_segments(df: DataFrame, now: dt.datetime, rules: GpsRules = GpsRules(),
-                    zones: Zones = Zones(), box: ServiceBox = ServiceBox()) -> DataFrame:
-    """Segment distance, time and speed, flags, region and quality; silver column names."""
+                    zones: Zones = Zones(), box: ServiceBox = ServiceBox(), keep: Sequence[str] = ()) -> DataFrame:
+    """Segment distance, time and speed, flags, region and quality; silver column names, then those to ``keep``."""
     km = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude",
                       rules.earth_radius_km)
     secs = (F.unix_seconds("timestamp") - F.unix_seconds("prev_timestamp")).cast("long")
@@ -119,15 +120,16 @@ def derive_segments(df: DataFrame, now: dt.datetime, rules: GpsRules = GpsRules(
         as_timestamp(now).alias("_processed_time"),
         quality.alias("_data_quality_score"),
         F.to_date("timestamp").alias("event_date"),
+        *keep,
     )
 
 
 def clean_gps(raw: DataFrame, now: dt.datetime, box: ServiceBox = ServiceBox(),
               zones: Zones = Zones(), rules: GpsRules = GpsRules(),
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """Raw GPS -> clean GPS (silver), one row per (vehicle_id, event_timestamp)."""
     kept = filtered_gps(raw, box)
-    return derive_segments(dedup_with_previous(kept, bucket_seconds), now, rules, zones, box)
+    return derive_segments(dedup_with_previous(kept, bucket_seconds), now, rules, zones, box, keep)
 
 
 # Reference SQL (DuckDB) of the clean GPS build over the landed ``gps_readings``.

@@ -7,6 +7,7 @@ its input is NULL; a NULL flag earns no health points and is not an anomaly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def sensor_flags(df: DataFrame, rules: SensorRules = SensorRules()) -> DataFrame
     return d.withColumns({"_health": health, "_quality": quality})
 
 
-def to_clean_columns(d: DataFrame, now: dt.datetime) -> DataFrame:
+def to_clean_columns(d: DataFrame, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     return d.select(
         "vehicle_id",
         F.col("timestamp").alias("event_timestamp"),
@@ -88,13 +89,15 @@ def to_clean_columns(d: DataFrame, now: dt.datetime) -> DataFrame:
         as_timestamp(now).alias("_processed_time"),
         F.col("_quality").alias("_data_quality_score"),
         F.to_date("timestamp").alias("event_date"),
+        *keep,
     )
 
 
-def clean_telemetry(raw: DataFrame, now: dt.datetime, rules: SensorRules = SensorRules()) -> DataFrame:
+def clean_telemetry(raw: DataFrame, now: dt.datetime, rules: SensorRules = SensorRules(),
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Raw telemetry -> clean telemetry (silver), one row per (vehicle_id, event_timestamp)."""
     kept = dedup_latest(require_keys(raw), tiebreak=TELEMETRY_TIEBREAK)
-    return to_clean_columns(sensor_flags(kept, rules), now)
+    return to_clean_columns(sensor_flags(kept, rules), now, keep)
 
 
 # Reference SQL (DuckDB) of the clean telemetry build over the landed ``telemetry_readings``.

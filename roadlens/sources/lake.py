@@ -15,7 +15,8 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -74,6 +75,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register_tables = register
+        self._written: list[str] = []
 
     # -- naming ---------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -140,9 +142,22 @@ class Lake:
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` to a fresh folder of this lake and read it back, cutting lineage."""
         target = self.scratch(tag)
+        self._written.append(target)
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    @contextmanager
+    def passing_tables(self) -> Iterator[None]:
+        """Remove the tables that ``materialize`` writes inside the block when it ends."""
+        before = len(self._written)
+        try:
+            yield
+        finally:
+            for target in self._written[before:]:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self._written[before:]
+
 
 def session_lake(spark: SparkSession, data_dir: str) -> Lake:
     """One lake per session and input folder, so jobs of one session share saved models."""

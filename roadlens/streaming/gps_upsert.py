@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.operators.gps import CLEAN_GPS_COLUMNS
 from roadlens.operators.incremental import update_clean_gps
 from roadlens.sources.lake import Lake
 from roadlens.sources.raw import ensure_utc, stream_location
@@ -68,4 +69,4 @@ def run_gps_stream(spark: SparkSession, landing_path: str, lake: Lake, checkpoin
     q.awaitTermination()
     q = silver_upsert_stream(spark, lake, checkpoint, max_files_per_trigger=max_files_per_trigger, clock=clock)
     q.awaitTermination()
-    return lake.read("silver", "gps_tracking_clean")
+    return lake.read("silver", "gps_tracking_clean").select(*CLEAN_GPS_COLUMNS)
