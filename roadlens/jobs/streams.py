@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.sources.lake import fresh_lake, new_run_dir
 from roadlens.sources.raw import RawTables
 from roadlens.streaming.gps_upsert import run_gps_stream
-from roadlens.streaming.telemetry import alert_stream, hourly_stream, hourly_view
+from roadlens.streaming.telemetry import alert_stream, hourly_stream, hourly_view, read_alerts
 
 
 def gps_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def telemetry_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = alert_stream(spark, RawTables(spark, data_dir).path("telemetry_readings"), sink,
                      new_run_dir(spark, "alert-checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return read_alerts(spark, sink)
 
 
 def hourly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:

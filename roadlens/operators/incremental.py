@@ -24,13 +24,19 @@ from roadlens.functions.series import DEFAULT_BUCKET_SECONDS
 from roadlens.operators.gps import (GPS_TIEBREAK, clean_gps, dedup_latest, dedup_with_previous, derive_segments,
                                     filtered_gps)
 from roadlens.operators.telemetry import clean_telemetry
-from roadlens.sources.lake import Lake, read_if_present
+from roadlens.sources.lake import Lake, partitioned_writer, read_if_present
 from roadlens.sources.raw import as_timestamp
 
 RAW_GPS_COLUMNS = ["vehicle_id", "timestamp", "latitude", "longitude", "speed", "heading", "altitude",
                    "gps_accuracy", "_ingestion_time", "_source_file"]
 
 
+STORED_GPS = ("vehicle_id string, event_timestamp timestamp, latitude double, longitude double, speed_kmh double, "
+              "heading_degrees double, altitude_m double, gps_accuracy_m double, is_valid_location boolean, "
+              "location_region string, distance_from_prev_km double, time_from_prev_sec long, calculated_speed_kmh double, "
+              "speed_anomaly_flag boolean, _processed_time timestamp, _data_quality_score double, event_date date, "
+              "_ingestion_time timestamp, _source_file string")
+LAST_POINTS = "vehicle_id string, event_timestamp timestamp, latitude double, longitude double, event_date date"
 #: When and in which file the kept copy of a reading arrived.
 ARRIVAL = ("_ingestion_time", "_source_file")
 
@@ -49,6 +55,12 @@ def last_points(clean: DataFrame) -> DataFrame:
     return clean.groupBy("vehicle_id", "event_date").agg(last).select("vehicle_id", "p.*", "event_date")
 
 
+def _store_last_points(clean: DataFrame, path: str, mode: str = "static") -> None:
+    """Replace all dates, or with mode ``dynamic`` those of ``clean``."""
+    (partitioned_writer(last_points(clean), ["event_date"]).mode("overwrite").option("partitionOverwriteMode", mode)
+     .parquet(path))
+
+
 def gps_dates_to_rewrite(new_points: DataFrame, lasts: DataFrame | None) -> list[dt.date]:
     """Dates of the new points plus each touched vehicle's next date with a point."""
     touched = new_points.select("vehicle_id", F.to_date("timestamp").alias("d")).distinct()
@@ -66,7 +78,7 @@ def replace_clean_gps(lake: Lake, raw: DataFrame, now: dt.datetime, layer: str =
                       name: str = "gps_tracking_clean") -> None:
     """Build the clean GPS table from all raw rows, ready for updates."""
     lake.replace(clean_gps(raw, now, keep=ARRIVAL), layer, name, ["event_date"])
-    lake.replace(last_points(lake.read(layer, name)), layer, f"{name}_last", ["event_date"])
+    _store_last_points(lake.read(layer, name), lake.path(layer, f"{name}_last"))
 
 
 def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: dt.datetime,
@@ -77,11 +89,12 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
     A table without arrival columns is taken to be older than the new rows.
     """
     with lake.passing_tables():
-        silver = read_if_present(spark, lake.path(layer, name), clean_gps(new_raw, now, keep=ARRIVAL).schema)
-        lasts = read_if_present(spark, lake.path(layer, f"{name}_last"))
+        silver = read_if_present(spark, lake.path(layer, name), STORED_GPS)
+        last_path = lake.path(layer, f"{name}_last")
+        lasts = read_if_present(spark, last_path, LAST_POINTS)
         if lasts is None and silver is not None:
-            lake.replace(last_points(silver), layer, f"{name}_last", ["event_date"])
-            lasts = lake.read(layer, f"{name}_last")
+            _store_last_points(silver, last_path)
+            lasts = read_if_present(spark, last_path, LAST_POINTS)
         new_points = dedup_latest(filtered_gps(new_raw).select(*RAW_GPS_COLUMNS), tiebreak=GPS_TIEBREAK)
         new_points = lake.materialize(new_points, "gps-new")
         dates = gps_dates_to_rewrite(new_points, lasts)
@@ -99,7 +112,7 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
         # The table is read above, so the new partitions are staged before they replace the old ones.
         staged = lake.materialize(fresh, "gps-update")
         lake.replace_partitions(staged, layer, name, ["event_date"])
-        lake.replace_partitions(last_points(staged), layer, f"{name}_last", ["event_date"])
+        _store_last_points(staged, last_path, "dynamic")
         return dates
 
 

@@ -45,7 +45,7 @@ def new_run_dir(spark: SparkSession, tag: str) -> str:
     return f"{scratch_root(spark)}/{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is no such path. Any other failure is raised."""
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)

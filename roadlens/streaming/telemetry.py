@@ -1,11 +1,12 @@
 """Live telemetry: first-arrival dedup, anomaly alerts and hourly KPIs.
 
-Dedup keeps, per (vehicle_id, timestamp), the first-arriving reading and
-ignores copies that arrive while its state is kept. It is a stateful operator
-(``applyInPandasWithState``) keyed by the reading key, with an event-time
-timeout on the arrival-time watermark, so state stays bounded. Inside one
-micro-batch the copy with the earliest ``_ingestion_time`` wins, which makes
-the result independent of how rows are split into batches.
+Only the first-arriving copy of a reading (vehicle and timestamp) counts, however
+late it or a later copy comes. Each micro-batch keeps its earliest copies and
+leaves out the readings that earlier batches have listed as seen. That list is a
+table partitioned by event date, so a batch reads only the dates it touches.
+
+Everything is written under the number of its micro-batch and replaced if the
+batch is repeated, so a restart neither repeats nor loses a reading.
 
 Hourly KPIs are merged into a table per micro-batch from additive partials
 (counts, sums, extremes), so late readings, even days late, still count. Each
@@ -15,22 +16,21 @@ skips partitions it already wrote, so a restart never counts a batch twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadlens.functions.numeric import count_true
 from roadlens.operators.telemetry import sensor_flags
-from roadlens.sources.lake import Lake
+from roadlens.sources.lake import Lake, partitioned_writer, read_if_present
 from roadlens.sources.raw import ensure_utc, stream_location
 from roadlens.sources.schemas import TELEMETRY_RAW
 
-DEDUP_STATE = StructType([StructField("first_arrival_ms", LongType())])
+SEEN = "vehicle_id string, timestamp timestamp, event_date date, batch long"
+FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 ALERT_COLUMNS = ["vehicle_id", "event_timestamp", "engine_temp_c", "oil_pressure_psi",
                  "avg_tire_pressure_psi", "battery_voltage_v", "alerts"]
 HOURLY_COLUMNS = ["window_start", "vehicle_id", "readings", "avg_engine_temp_c", "max_engine_temp_c",
@@ -38,29 +38,48 @@ HOURLY_COLUMNS = ["window_start", "vehicle_id", "readings", "avg_engine_temp_c",
                   "oil_pressure_anomalies", "tire_pressure_anomalies", "avg_health_score"]
 
 
-def _first_arrival(retention_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        rows = rows.sort_values(["_ingestion_time", "_source_file"], na_position="last", kind="stable")
-        first = rows.iloc[[0]]
-        arrival_ms = int(pd.Timestamp(first["_ingestion_time"].iloc[0]).value // 1_000_000)
-        state.update((arrival_ms,))
-        state.setTimeoutTimestamp(arrival_ms + retention_ms)
-        yield first
-    return step
+def new_readings(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """First-arriving copies of a batch whose reading no earlier batch has seen.
+
+    Columns are those of the raw feed. A reading without vehicle or timestamp is dropped.
+    """
+    key = ["vehicle_id", "timestamp"]
+    rest = F.struct(*(c for c in TELEMETRY_RAW.names if c not in key))
+    arrival = F.struct(F.coalesce("_ingestion_time", F.lit(FAR_FUTURE)), "_source_file", rest)  # values settle ties
+    firsts = (batch.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy(*key).agg(F.min_by(rest, arrival).alias("r")).select(*key, "r.*"))
+    seen = read_if_present(spark, seen_path, SEEN)
+    if seen is None:
+        return firsts
+    dates = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+    earlier = seen.where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
+    return firsts.join(earlier, key, "left_anti")
+
+
+def mark_seen(readings: DataFrame, batch_id: int, seen_path: str) -> None:
+    """List a batch's readings as seen; a repeated batch replaces its own list."""
+    rows = readings.select("vehicle_id", "timestamp", F.to_date("timestamp").alias("event_date"),
+                           F.lit(batch_id).cast("long").alias("batch"))
+    replace_batch(rows, seen_path, ["event_date", "batch"])
+
+
+def replace_batch(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    (partitioned_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+
 
+def each_first_arrival(stream: DataFrame, checkpoint: str, use: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A stream writer that hands every micro-batch's new readings to ``use``, then lists them as seen."""
+    spark, seen_path = stream.sparkSession, f"{checkpoint}/seen"
 
-def first_arrivals(stream: DataFrame, retention: str = "24 hours", retention_ms: int = 24 * 3600 * 1000) -> DataFrame:
-    """Per reading key, the first-arriving row; later copies within the retention are dropped."""
-    keyed = stream.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-    keyed = keyed.withWatermark("_ingestion_time", retention)
-    return keyed.groupBy("vehicle_id", "timestamp").applyInPandasWithState(
-        _first_arrival(retention_ms), TELEMETRY_RAW, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        readings = new_readings(spark, batch, batch_id, seen_path).persist()
+        try:
+            use(readings, batch_id)
+            mark_seen(readings, batch_id, seen_path)
+        finally:
+            readings.unpersist()
+
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/progress")
 
 
 def alerts_of(readings: DataFrame) -> DataFrame:
@@ -89,12 +108,20 @@ def telemetry_source(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def alert_stream(spark: SparkSession, source_path: str, sink_path: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuously write alerts to a Parquet sink (exactly-once through its commit log)."""
-    alerts = alerts_of(first_arrivals(telemetry_source(spark, source_path, max_files_per_trigger)))
-    writer = (alerts.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/alerts")
-              .outputMode("append"))
+    """Continuously write alerts to a Parquet sink, partitioned by micro-batch."""
+    def alert(readings: DataFrame, batch_id: int) -> None:
+        replace_batch(alerts_of(readings).withColumn("batch", F.lit(batch_id).cast("long")), sink_path, ["batch"])
+
+    writer = each_first_arrival(telemetry_source(spark, source_path, max_files_per_trigger), checkpoint, alert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(sink_path)
+    return writer.start()
+
+
+def read_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """All alerts written so far."""
+    schema = alerts_of(spark.createDataFrame([], TELEMETRY_RAW)).schema
+    found = read_if_present(spark, sink_path, schema)
+    return spark.createDataFrame([], schema) if found is None else found.select(*ALERT_COLUMNS)
 
 
 def hourly_partials(readings: DataFrame) -> DataFrame:
@@ -154,14 +181,11 @@ def hourly_view(table: DataFrame) -> DataFrame:
 
 
 def hourly_stream(spark: SparkSession, source_path: str, lake: Lake, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                  retention: str = "5 days", retention_ms: int = 5 * 24 * 3600 * 1000) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain the hourly per-vehicle sensor table from the live telemetry stream."""
-    firsts = first_arrivals(telemetry_source(spark, source_path, max_files_per_trigger), retention, retention_ms)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly(spark, lake, batch, batch_id)
+    def merge(readings: DataFrame, batch_id: int) -> None:
+        merge_hourly(spark, lake, readings, batch_id)
 
-    writer = firsts.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/hourly")
+    writer = each_first_arrival(telemetry_source(spark, source_path, max_files_per_trigger), checkpoint, merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
