@@ -9,7 +9,11 @@ as far as windows with this anchor reach.
 1. Anchors meet by hash. Where the surroundings are equal too, all is known.
 2. Anchors that agree in part alone, mostly at the ends of a repeat, send their
    surroundings as text to the shard of their hash.
-3. A shard compares them with an index of its own (``resolve``).
+3. There they are compared with an index (``resolve``), some anchors at a time.
+
+An anchor in very many different surroundings is too much for one index. Where its
+texts are read, some of them at a time are compared, which leaves only the earliest
+of equal windows. Those windows then meet by a hash of their own.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from roadlens.llm.staging import staged
 #: Text bytes whose anchors make up one shard, and anchors that a task holds before it passes them on.
 SHARD_BYTES, HELD_ANCHORS = 16 << 20, 1 << 21
 GROUP_SYMBOLS = 1 << 19
+#: Part of a shard for anchors with more surroundings than are compared at once.
+CROWDED = -1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -49,6 +55,8 @@ class Repeats:
     across_documents: bool
     resolve: Callable[[np.ndarray, np.ndarray, np.ndarray, "Repeats"], tuple[np.ndarray, np.ndarray, np.ndarray]]
     symbol_type: str
+    #: Surroundings that are compared at once, or twice as many.
+    most_rows: int = 1 << 14
 
     @property
     def before(self) -> int:
@@ -174,48 +182,102 @@ def _meetings(rows: DataFrame, spec: Repeats) -> DataFrame:
             starts = np.flatnonzero(new_gram)
             several &= (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))[group]
         told = known | several
+        asked = np.bincount(group, weights=told & ~known).astype(np.int64)
+        crowded = asked > spec.most_rows
+        part = np.where(crowded, CROWDED, np.cumsum(np.where(crowded, 0, asked)) // spec.most_rows)[group]
         return pa.table({"shard": pa.array(np.full(told.sum(), table.column("shard")[0].as_py()), pa.int32()),
-                         "doc_id": doc[told], "place": pa.array(place[told], pa.int32()), "known": known[told]})
-
-    return rows.groupBy("shard").applyInArrow(meet, "shard int, doc_id long, place int, known boolean")
+                         "part": pa.array(part[told], pa.int32()), "doc_id": doc[told],
+                         "place": pa.array(place[told], pa.int32()), "known": known[told]})
+
+    return rows.groupBy("shard").applyInArrow(meet, "shard int, part int, doc_id long, place int, known boolean")
+
+
+def _to_compare(shard: np.ndarray, part: np.ndarray, doc: np.ndarray, first: np.ndarray,
+                symbols: np.ndarray | None = None, stop: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of symbols for a part of a shard, or stretches that are known to be repeated."""
+    texts = pa.nulls(len(doc), pa.binary()) if symbols is None else pa.array([s.tobytes() for s in symbols], pa.binary())
+    stops = pa.nulls(len(doc), pa.int32()) if stop is None else pa.array(stop, pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard, pa.int32()), pa.array(part, pa.int32()), pa.array(doc, pa.int64()), pa.array(first, pa.int32()),
+         texts, stops], ["shard", "part", "doc_id", "first", "symbols", "stop"])
+
+
+def _single_windows(doc: np.ndarray, first: np.ndarray, around: np.ndarray, spec: Repeats,
+                    spread: int) -> Iterator[pa.RecordBatch]:
+    """Compare some surroundings of crowded anchors; windows that aren't repeated among them go on one by one."""
+    row, start, stop = spec.resolve(around, doc, first, spec)
+    steps = np.zeros((len(around), spec.before + 2), np.int32)
+    np.add.at(steps, (row, start), 1)
+    np.add.at(steps, (row, stop - spec.window + 1), -1)
+    found = np.cumsum(steps, axis=1)[:, :-1] > 0
+    edges = np.diff(found.astype(np.int8), axis=1, prepend=0, append=0)
+    (row, start), (_, end) = np.nonzero(edges > 0), np.nonzero(edges < 0)
+    if len(row):
+        yield _to_compare(np.full(len(row), CROWDED), doc[row] % spread, doc[row], first[row] + start,
+                          stop=first[row] + end - 1 + spec.window)
+    inside = (around[:, :spec.before + 1] > 0) & (around[:, spec.window - 1:] > 0)
+    row, start = np.nonzero(inside & ~found)
+    if len(row):
+        hashes = run_hashes(around.ravel().astype(np.uint64), spec.window)[row * spec.around + start]
+        windows = np.lib.stride_tricks.sliding_window_view(around, spec.window, axis=1)[row, start]
+        yield _to_compare(np.full(len(row), CROWDED), (hashes % np.uint64(spread)).astype(np.int64), doc[row],
+                          first[row] + start, windows)
 
 
 def _surroundings(docs: DataFrame, asked: DataFrame, spec: Repeats) -> DataFrame:
-    """The symbols around the anchors in ``asked``, by shard."""
+    """The symbols around the anchors in ``asked``, by part of a shard; those of crowded anchors as single windows."""
+    crowded = asked.where(F.col("part") == CROWDED).count()
+    spread = max(1, math.ceil(crowded * (spec.before + 1) / spec.most_rows))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gap = np.zeros(spec.window, np.uint64)
+        held, count = [], 0
+
+        def release() -> Iterator[pa.RecordBatch]:
+            columns = [np.concatenate(x) for x in zip(*held)]
+            for at in range(0, count, spec.most_rows):
+                yield from _single_windows(*(c[at:at + spec.most_rows] for c in columns), spec, spread)
+
         for batch in batches:
             for doc, text, places in zip(*(batch.column(i) for i in range(3))):
                 own = np.concatenate([gap, spec.symbols(text.as_py()), gap]).astype(spec.symbol_type)
-                shard, place = (places.values.field(i).to_numpy() for i in range(2))
+                shard, part, place = (places.values.field(i).to_numpy() for i in range(3))
                 fits = place + 2 * spec.window <= len(own)  # a row that repeats an id may have another text
-                if not fits.any():
-                    continue
-                shard, place = shard[fits], place[fits]
+                shard, part, place = shard[fits], part[fits], place[fits].astype(np.int64)
                 around = np.lib.stride_tricks.sliding_window_view(own, spec.around)[place + spec.gram]
-                yield pa.RecordBatch.from_pydict(
-                    {"shard": shard, "doc_id": [doc.as_py()] * len(place), "place": place,
-                     "around": [a.tobytes() for a in around]}, schema)
+                ids, first, apart = np.full(len(place), doc.as_py()), place - spec.before, part == CROWDED
+                if not apart.all():
+                    yield _to_compare(*(c[~apart] for c in (shard, part, ids, first, around)))
+                if apart.any():
+                    held.append((ids[apart], first[apart], around[apart]))
+                    count += len(held[-1][0])
+                if count >= spec.most_rows:
+                    yield from release()
+                    held, count = [], 0
+        if held:
+            yield from release()
 
-    schema = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("place", pa.int32()), ("around", pa.binary())])
-    wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "place")).alias("places"))
+    wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "part", "place")).alias("places"))
     return (docs.join(wanted, "doc_id").select("doc_id", "text", "places")
-            .mapInArrow(rows, "shard int, doc_id long, place int, around binary"))
+            .mapInArrow(rows, "shard int, part int, doc_id long, first int, symbols binary, stop int"))
 
 
 def _compared(rows: DataFrame, spec: Repeats) -> DataFrame:
-    """Repeated stretches that the shards find in the surroundings sent to them."""
+    """Repeated stretches that each part of a shard finds in the symbols sent to it, and those sent as known."""
 
     def compare(table: pa.Table) -> pa.Table:
-        matrix = np.frombuffer(b"".join(table.column("around").to_pylist()), spec.symbol_type).reshape(-1, spec.around)
-        doc = table.column("doc_id").to_numpy()
-        first = table.column("place").to_numpy().astype(np.int64) - spec.before
-        row, start, stop = spec.resolve(matrix, doc, first, spec)
-        return pa.table({"doc_id": doc[row], "start": pa.array(first[row] + start, pa.int32()),
-                         "stop": pa.array(first[row] + stop, pa.int32())})
-
-    return rows.groupBy("shard").applyInArrow(compare, "doc_id long, start int, stop int")
+        known = table.filter(table.column("stop").is_valid())
+        table = table.filter(table.column("stop").is_null())
+        out = [known.select(["doc_id", "first", "stop"]).rename_columns(["doc_id", "start", "stop"])]
+        if len(table):
+            matrix = np.frombuffer(b"".join(table.column("symbols").to_pylist()), spec.symbol_type).reshape(len(table), -1)
+            doc, first = table.column("doc_id").to_numpy(), table.column("first").to_numpy().astype(np.int64)
+            row, start, stop = spec.resolve(matrix, doc, first, spec)
+            out.append(pa.table({"doc_id": doc[row], "start": pa.array(first[row] + start, pa.int32()),
+                                 "stop": pa.array(first[row] + stop, pa.int32())}))
+        return pa.concat_tables(out)
+
+    return rows.groupBy("shard", "part").applyInArrow(compare, "doc_id long, start int, stop int")
 
 
 def repeated_spans(docs: DataFrame, spec: Repeats) -> DataFrame:

@@ -9,6 +9,7 @@ import xxhash
 
 from roadlens.llm import exact_dedup, fm_index, simhash, suffix_dedup
 from roadlens.llm.components import smallest_reachable
+from roadlens.llm.repeats import Repeats, repeated_spans
 
 SCHEMA = "doc_id long, text string, kept string, SPANS int"
 
@@ -112,6 +113,33 @@ def test_repeated_passages(spark, texts):
         assert found[i]["kept"].encode() == b" ".join(w for w, g in zip(words[i], gone) if not g)
 
 
+def few_at_once(resolve, most):
+    """``resolve``, but failing if it gets more than ``most`` rows."""
+    def limited(rows, *rest):
+        assert len(rows) <= most, f"{len(rows)} rows in one index"
+        return resolve(rows, *rest)
+    return limited
+
+
+@pytest.mark.parametrize("across", [True, False])
+def test_a_passage_in_many_surroundings_is_compared_in_small_parts(spark, across):
+    rng = random.Random(9)
+    some = lambda n: " ".join(rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n))
+    passage = some(40)
+    texts = [f"{some(30)} {passage} {some(30)}" for _ in range(800)]
+    if across:
+        read, window, gram, resolve, kind = suffix_dedup.text_bytes, 50, 24, suffix_dedup.repeated_in_later_documents, "u1"
+    else:
+        read, window, gram, resolve, kind = fm_index.word_hashes, 20, 12, fm_index.repeated_earlier, "<u8"
+    spec = Repeats(read, window, gram, across, few_at_once(resolve, 400), kind, most_rows=100)
+    found = {r["doc_id"]: r["spans"] or [] for r in repeated_spans(docs(spark, texts), spec).collect()}
+    for i, gone in enumerate(repeated([read(t).tolist() for t in texts], window, across)):
+        own = np.zeros(len(gone), bool)
+        for start, stop in found[i]:
+            own[max(0, start):stop] = True
+        assert own.tolist() == gone.tolist()
+
+
 def test_maximal_repeats_list_all_places():
     texts = np.array([list(b"xabcdy"), list(b"zabcdw"), list(b"qqabc\0")], np.uint8)
     found = {(n, frozenset(zip(r.tolist(), s.tolist()))) for n, r, s in suffix_dedup.maximal_repeats(texts, 3)}
