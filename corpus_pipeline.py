@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
-    found = language.identify(docs, language.learn_prototypes(docs))
+    learned = language.learn_prototypes(docs.where(F.col("lang") != language.UNKNOWN))
+    # With no label to learn from, one prototype for any language still sets texts without a letter apart.
+    found = language.identify(docs, learned or {"any": np.ones(language.DIMENSIONS)})
     return _keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
 
 
