@@ -33,6 +33,12 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "option": ({"option"}, {"select"})}
 #: Block elements that may stand in a paragraph's place, and so end it.
 AFTER_P = BLOCKS - {"body", "head", "html", "title", "option", "td", "th", "tr", "tbody", "thead", "tfoot", "legend"}
+#: Elements that stand within a line of text.
+INLINE = frozenset("a abbr b cite code em i kbd mark q s small span strong sub sup u".split())
+#: Tag of the element that text outside every element gets.
+BARE = "#text"
+#: Feature of bare text in a fragment, which counts as cut out of content.
+CUT_OUT = "cut out"
 NAMES = re.compile(r"[a-z]+")
 
 
@@ -76,7 +82,16 @@ class Page(HTMLParser):
             if tag in stop:
                 return
 
+    def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
+        self.elements.append(Element(self.open[-1], tag, attributes))
+        self.open.append(len(self.elements) - 1)
+        self.counts[tag] += 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in INLINE and len(self.open) == 1:
+            self._open(BARE, {})
+        elif tag not in INLINE | VOID and self.elements[self.open[-1]].tag == BARE:
+            self._end({BARE}, set())
         if tag in AFTER_P:
             self._end({"p"}, {"table", "button"})
         if tag in ENDS:
@@ -86,9 +101,7 @@ class Page(HTMLParser):
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
         if tag not in VOID:
-            self.elements.append(Element(self.open[-1], tag, dict(attrs)))
-            self.open.append(len(self.elements) - 1)
-            self.counts[tag] += 1
+            self._open(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,6 +112,8 @@ class Page(HTMLParser):
         self._end({tag}, {"table"} if tag not in ("table", "body", "html") and self.counts["table"] and tag in ENDS else set())
 
     def handle_data(self, data: str) -> None:
+        if len(self.open) == 1 and data.strip():
+            self._open(BARE, {})
         self.pieces.append((self.open[-1], data))
 
     def features(self) -> list[list[str]]:
@@ -106,11 +121,11 @@ class Page(HTMLParser):
         own = [0] * len(self.elements)
         for element, text in self.pieces:
             own[element] += len(text.strip())
-        out = []
+        out, fragment = [], not any(e.tag in ("html", "body") for e in self.elements)
         for (_, tag, attributes), length in zip(self.elements, own):
             names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower()
             out.append([f"tag {tag}", f"text {min(length, 160) // 40 if length else -1}",
-                        *(f"name {n}" for n in set(NAMES.findall(names)))])
+                        *(f"name {n}" for n in set(NAMES.findall(names))), *([CUT_OUT] if fragment and tag == BARE else [])])
         return out
 
 
@@ -130,9 +145,9 @@ class TreeModel(NamedTuple):
             odds = math.exp(max(-60.0, min(60.0, below[i])))
             up[i] = math.log((1 - p1 + p1 * odds) / (1 - p0 + p0 * odds))
             below[parents[i]] += up[i]
-        out = [0.0] * n  # the root is the page itself, never content
+        out = [0.0] * n  # the root is the page itself; its text has an element of its own
         for i in range(1, n):
-            parent = out[parents[i]]
+            parent = 1.0 if CUT_OUT in features[i] else out[parents[i]]
             if 0 < parent < 1:  # without what the element itself sent up
                 odds = parent / (1 - parent) * math.exp(-up[i])
                 parent = odds / (1 + odds)

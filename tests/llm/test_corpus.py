@@ -101,6 +101,17 @@ def test_main_text_of_unseen_layouts(spark):
     assert found == {1: "Tea & cake\nBoil the water first.\nWait.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("html,text", [
+    ("Boil the water first.", "Boil the water first."),
+    ("long text " * 40, " ".join(["long text"] * 40)),
+    ("<b>Tea</b> is <i>hot</i>.<br>Wait.", "Tea is hot. Wait."),
+    ("Before <script>x()</script> it", "Before it"),
+    ("Top line<div class='menu'><a>Home</a></div>last line", "Top line\nlast line"),
+])
+def test_text_outside_every_element_stays(html, text):
+    assert extraction.main_text(html) == text
+
+
 def test_marginals_equal_enumeration():
     model = extraction.TreeModel({"a": 1.2, "b": -0.7, "c": 0.3}, (0.2, 0.8))
     parents, features = [-1, 0, 1, 1, 2, 0], [[], ["a"], ["b"], ["a", "c"], ["c"], ["b"]]
