@@ -79,32 +79,33 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     candidates builds its lists and answers each block of queries; then the best
     over all blocks are ranked. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``. Ties go to the smaller id; a query's own id is no candidate;
-    repeated candidates each take a rank. Vectors of another length than the
+    repeated candidates each take a rank, while a repeated query is answered once,
+    and one id with several vectors gets ``k`` ranks for each. Vectors of another length than the
     query's are skipped, and a query without candidates has no row.
     """
-    vectors, queries = vectors.select("vec_id", "v"), queries.select("vec_id", "v")
+    vectors, queries = vectors.select("vec_id", "v"), queries.select("vec_id", "v").distinct()
     blocks = max(1, math.ceil(vectors.count() / BLOCK_ROWS))
     groups = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     length = F.size("v").alias("length")
     left = vectors.select("*", length, deal(blocks).alias("block"), each(groups).alias("group"))
-    right = queries.select("*", length, deal(groups).alias("group"), each(blocks).alias("block"))
+    right = queries.select("*", F.xxhash64("v").alias("query"), length, deal(groups).alias("group"), each(blocks).alias("block"))
 
     def search(candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         parts: list[pd.DataFrame] = []
         if len(candidates) and len(asked):
             lists = SortedLists(candidates["vec_id"].to_numpy(), _matrix(candidates["v"]))
-            for own_id, query in zip(asked["vec_id"], _matrix(asked["v"])):
+            for own_id, key, query in zip(asked["vec_id"], asked["query"], _matrix(asked["v"])):
                 if lists.vectors.dtype != query.dtype:
                     lists = SortedLists(lists.ids, lists.vectors.astype(np.int64))
                     query = query.astype(np.int64)
                 found, scores = lists.search(own_id, query, k)
-                parts.append(pd.DataFrame({"query_id": own_id, "vec_id": lists.ids[found], "score": scores.astype(np.int64)}))
-        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+                parts.append(pd.DataFrame({"query_id": own_id, "query": key, "vec_id": lists.ids[found], "score": scores.astype(np.int64)}))
+        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []}, dtype=np.int64)
 
     keys = ["block", "group", "length"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, query long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

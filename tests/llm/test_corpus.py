@@ -143,3 +143,10 @@ def test_top_matches_equal_brute_force(spark):
         assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query) == [
             (n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert topk.top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_a_repeated_query_keeps_all_its_matches(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(10)], "vec_id long, v array<long>")
+    queries = spark.createDataFrame([(50, [1, 0])] * 3 + [(50, [-1, 0])], "vec_id long, v array<long>")
+    found = topk.top_matches(vectors, queries, k=3).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 0), (1, 9), (2, 1), (2, 8), (3, 2), (3, 7)]
