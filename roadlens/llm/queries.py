@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import (bpe, exact_dedup, extraction, fm_index, language, mixing, sharding, simhash, suffix_dedup,
-                          topk)
+from roadlens.llm import (bpe, exact_dedup, extraction, filter_audit, fm_index, language, mixing, sharding, simhash,
+                          suffix_dedup, topk)
 from roadlens.llm.staging import staged
 
 
@@ -76,3 +76,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without passages that occur earlier?"""
     kept = fm_index.drop_repeated_passages(_table(spark, data_dir, "documents"), min_words=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each of five quality filters remove in every order of application, per source?"""
+    failures = filter_audit.document_failures(_table(spark, data_dir, "documents"))
+    return filter_audit.audit_orders(filter_audit.with_labels(failures, _table(spark, data_dir, "labels")))
