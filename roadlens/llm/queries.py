@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import (bpe, exact_dedup, extraction, filter_audit, fm_index, language, mixing, sharding, simhash,
-                          suffix_dedup, topk)
+from roadlens.llm import (bpe, exact_dedup, extraction, filter_audit, fm_index, language, mixing, personal_data,
+                          sharding, simhash, suffix_dedup, topk)
 from roadlens.llm.staging import staged
 
 
@@ -82,3 +82,12 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does each of five quality filters remove in every order of application, per source?"""
     failures = filter_audit.document_failures(_table(spark, data_dir, "documents"))
     return filter_audit.audit_orders(filter_audit.with_labels(failures, _table(spark, data_dir, "labels")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in each text are e-mail and IP addresses, card and phone numbers?"""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
