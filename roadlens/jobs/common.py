@@ -81,6 +81,11 @@ class StoredLayers(Layers):
     FEEDS = ("gps_readings", "telemetry_readings")
     FEATURE_SOURCES = ("telemetry_readings", "vehicles", "maintenance_logs")
 
+    def __init__(self, spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN):
+        super().__init__(spark, data_dir, run)
+        #: Folder of each table read so far.
+        self.places: dict[str, str] = {}
+
     def table(self, name: str, sources: tuple[str, ...], dates: tuple, build: Callable[[], DataFrame],
               partition_by: tuple[str, ...] = ()) -> DataFrame:
         """The stored result of ``build``, which depends on the landed ``sources`` and on ``dates``."""
@@ -88,12 +93,14 @@ class StoredLayers(Layers):
         key = "roadlens.table." + hashlib.sha256("|".join(parts).encode()).hexdigest()
         known = json.loads(self.spark.conf.get(key, "null"))
         stored = known and read_if_present(self.spark, known["path"], StructType.fromJson(known["schema"]))
-        if stored is not None:
-            return stored
-        rows, path = build(), new_run_dir(self.spark, name)
-        partitioned_writer(rows, partition_by).parquet(path)
-        self.spark.conf.set(key, json.dumps({"path": path, "schema": rows.schema.jsonValue()}))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        if stored is None:
+            rows, path = build(), new_run_dir(self.spark, name)
+            partitioned_writer(rows, partition_by).parquet(path)
+            known = {"path": path, "schema": rows.schema.jsonValue()}
+            self.spark.conf.set(key, json.dumps(known))
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+        self.places[name] = known["path"]
+        return stored
 
     def gps_clean(self) -> DataFrame:
         return self.table("gps-clean", self.FEEDS[:1], (), super().gps_clean, ("event_date",))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
 from roadlens.jobs.layers import (BRONZE_GPS, BRONZE_TELEMETRY, GOLD_HEALTH, GOLD_KPIS, GPS_BRONZE_COLUMNS, SILVER_GPS,
                                   SILVER_TELEMETRY, TEL_BRONZE_COLUMNS)
-from roadlens.jobs.refresh import log_task
+from roadlens.jobs.runlog import log_task
 from roadlens.operators.health import health_summary
 from roadlens.operators.incremental import ARRIVAL, replace_clean_gps, update_clean_gps, update_clean_telemetry
 from roadlens.operators.kpis import KPI_COLUMNS, daily_kpis
@@ -41,7 +41,7 @@ def first_build(lake: Lake, gps: DataFrame, tel: DataFrame, as_of: dt.date, now:
     lake.replace(health_summary(clean, as_of, now), *GOLD_HEALTH)
 
 
-def _renew_health(lake: Lake, changed: list[dt.date], as_of: dt.date, now: dt.datetime) -> None:
+def renew_health(lake: Lake, changed: list[dt.date], as_of: dt.date, now: dt.datetime) -> None:
     """Rebuild the snapshot from the dates that can hold a newest reading or a recent anomaly.
 
     A vehicle's newest reading is on the date of its last one or on a changed date.
@@ -64,11 +64,11 @@ def apply_arrivals(spark: SparkSession, lake: Lake, gps: DataFrame, tel: DataFra
         if changed:
             clean = (lake.read(*t).where(F.col("event_date").isin(changed)) for t in (SILVER_GPS, SILVER_TELEMETRY))
             lake.replace_partitions(daily_kpis(*clean), *GOLD_KPIS, partition_by=["report_date"])
-            _renew_health(lake, changed, arrived, now)
+            renew_health(lake, changed, arrived, now)
         state = "SUCCESS"
         return changed
     finally:
-        log_task(lake, spark, arrived, RUN_KEY, start, dt.datetime.now(dt.timezone.utc), state)
+        log_task(lake, arrived, RUN_KEY, start, state)
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,

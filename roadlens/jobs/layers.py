@@ -20,8 +20,7 @@ from roadlens.operators.incremental import ARRIVAL, replace_clean_gps, update_cl
 from roadlens.operators.telemetry import CLEAN_TELEMETRY_COLUMNS, clean_telemetry
 from roadlens.operators.trips import trips_to_points
 from roadlens.plans import quality
-from roadlens.sources.lake import (Lake, export_csv, fresh_lake, read_csv_export, rewrite_clustered,
-                                   session_lake)
+from roadlens.sources.lake import Lake, export_csv, fresh_lake, lasting_lake, read_csv_export
 from roadlens.sources.raw import stamp_audit
 from roadlens.sources.schemas import GPS_READING, TELEMETRY_READING
 
@@ -54,7 +53,7 @@ def gps_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams = DEFAU
                       lake: Lake | None = None) -> DataFrame:
     """Load landed GPS under the declared schema and append it to bronze GPS."""
     L = Layers(spark, data_dir, run)
-    lake = lake or session_lake(spark, data_dir)
+    lake = lake or lasting_lake(spark, data_dir)
     raw = L.raw.gps()
     return ingest_bronze(lake, raw, L.raw.path("gps_readings"), BRONZE_GPS, GPS_BRONZE_COLUMNS, run.now,
                          quality.raw_gps_checks(raw), quality.raw_profile(raw, "gps"))
@@ -64,7 +63,7 @@ def telemetry_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams =
                             lake: Lake | None = None) -> DataFrame:
     """Load landed telemetry under the declared schema and append it to bronze telemetry."""
     L = Layers(spark, data_dir, run)
-    lake = lake or session_lake(spark, data_dir)
+    lake = lake or lasting_lake(spark, data_dir)
     raw = L.raw.telemetry()
     return ingest_bronze(lake, raw, L.raw.path("telemetry_readings"), BRONZE_TELEMETRY, TEL_BRONZE_COLUMNS,
                          run.now, quality.raw_telemetry_checks(raw), quality.raw_profile(raw, "telemetry"))
@@ -74,7 +73,7 @@ def trips_to_gps_points(spark: SparkSession, data_dir: str, run: RunParams = DEF
                         lake: Lake | None = None) -> DataFrame:
     """Turn taxi trips into GPS points, append them to bronze GPS and record a trip profile."""
     L = Layers(spark, data_dir, run)
-    lake = lake or session_lake(spark, data_dir)
+    lake = lake or lasting_lake(spark, data_dir)
     trips = L.raw.trips()
     points = trips_to_points(trips)
     lake.append(stamp_audit(points.drop("point_type"), L.raw.path("trips"), run.now).select(*GPS_BRONZE_COLUMNS),
@@ -134,14 +133,7 @@ def table_compaction(spark: SparkSession, data_dir: str, run: RunParams = DEFAUL
     lake = fresh_lake(spark)
     gps = Layers(spark, data_dir, run).gps_clean()
     lake.replace(gps, *SILVER_GPS, partition_by=["event_date"])
-    source = lake.path(*SILVER_GPS)
-    dest = f"{source}__compacted"
-    out = rewrite_clustered(spark, source, dest, ["event_date"], ["vehicle_id", "event_timestamp"])
-    table = f"{SILVER_GPS[0]}.{SILVER_GPS[1]}"
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{dest}'")
-    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-    spark.sql(f"REFRESH TABLE {table}")
-    return out
+    return lake.recluster(*SILVER_GPS, ["event_date"], ["vehicle_id", "event_timestamp"])
 
 
 # -- gold ------------------------------------------------------------------
@@ -164,7 +156,7 @@ def health_summary_build(spark: SparkSession, data_dir: str, run: RunParams = DE
 
 def vehicle_report_export(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Export the health snapshot as one CSV folder with a header; return it read back."""
-    lake = session_lake(spark, data_dir)
+    lake = lasting_lake(spark, data_dir)
     health = Layers(spark, data_dir, run).health()
     path = lake.path("exports", "vehicle_health_report")
     export_csv(health, path)

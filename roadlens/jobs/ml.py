@@ -19,7 +19,7 @@ from roadlens.operators.features import FEATURE_TABLE_COLUMNS, LABEL
 from roadlens.plans import diagnostics as DG
 from roadlens.plans import evaluation as E
 from roadlens.plans import models as M
-from roadlens.sources.lake import Lake, session_lake
+from roadlens.sources.lake import Lake, lasting_lake
 
 
 def training_table(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
@@ -40,7 +40,7 @@ def stratified_split(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 
 def _fit_and_score(spark, data_dir, kind: str, run: RunParams = DEFAULT_RUN, lake: Lake | None = None):
-    lake = lake or session_lake(spark, data_dir)
+    lake = lake or lasting_lake(spark, data_dir)
     t = model_rows(spark, data_dir, run)
     model = M.fit(t.where(~F.col("is_test")), M.PRESETS[kind])
     M.save_model(model, lake.path("models", kind))
@@ -65,9 +65,9 @@ def boosted_maintenance_model(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 def maintenance_model_training(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Fit all three classifiers on one split, evaluate on test rows, mark and save the best."""
-    lake = session_lake(spark, data_dir)
+    lake = lasting_lake(spark, data_dir)
+    M.check_training_rows(M.prepare(StoredLayers(spark, data_dir, run).feature_history()))  # before anything is stored
     t = model_rows(spark, data_dir, run)
-    M.check_training_rows(t.where(~F.col("is_test")))
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     scored_tests, importances, params = [], [], []
     for kind in E.MODEL_ORDER:
@@ -94,7 +94,7 @@ def maintenance_model_training(spark: SparkSession, data_dir: str, run: RunParam
 
 def feature_importance(spark, data_dir, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Importance of the 26 features in each of the three fitted models, ranked."""
-    lake = session_lake(spark, data_dir)
+    lake = lasting_lake(spark, data_dir)
     rows = []
     for kind in E.MODEL_ORDER:
         model, _ = _fit_and_score(spark, data_dir, kind, run, lake)
@@ -104,7 +104,7 @@ def feature_importance(spark, data_dir, run: RunParams = DEFAULT_RUN) -> DataFra
 
 def maintenance_batch_scoring(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Score as_of feature rows with the saved best model and store predictions with actions."""
-    lake = session_lake(spark, data_dir)
+    lake = lasting_lake(spark, data_dir)
     if not lake.exists("ml", "best_model"):
         maintenance_model_training(spark, data_dir, run)
     model = M.load_model(lake.path("models", "best"))

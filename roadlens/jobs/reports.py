@@ -20,7 +20,7 @@ from roadlens.plans import decisions as D
 from roadlens.plans import evaluation as E
 from roadlens.plans import quality as Q
 from roadlens.plans import reports as R
-from roadlens.sources.lake import fresh_lake
+from roadlens.sources.lake import fresh_lake, name_view
 
 TOP_RISK_DATE = dt.date(2024, 1, 7)
 SCHEDULED_JOB = "fleet_daily_refresh"
@@ -42,11 +42,11 @@ def due_for_maintenance(spark, data_dir, run: RunParams = DEFAULT_RUN):
 
 
 def _views(spark: SparkSession, data_dir: str, run: RunParams) -> tuple:
-    """Store the snapshot and KPI tables, then (re)create the dashboard views over them."""
-    lake = fresh_lake(spark)
+    """(Re)create the dashboard views over the stored snapshot and KPI tables."""
     L = StoredLayers(spark, data_dir, run)
-    lake.replace(L.health(), *GOLD_HEALTH)
-    lake.replace_partitions(L.kpis(), *GOLD_KPIS, partition_by=["report_date"])
+    L.health(), L.kpis()
+    for table, stored in ((GOLD_HEALTH, "health"), (GOLD_KPIS, "kpis")):
+        name_view(spark, *table, L.places[stored])
     return R.create_views(spark, "gold.vehicle_health_summary", "gold.fleet_performance_kpis")
 
 

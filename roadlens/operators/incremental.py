@@ -24,7 +24,7 @@ from roadlens.functions.series import DEFAULT_BUCKET_SECONDS
 from roadlens.operators.gps import (GPS_TIEBREAK, clean_gps, dedup_latest, dedup_with_previous, derive_segments,
                                     filtered_gps)
 from roadlens.operators.telemetry import clean_telemetry
-from roadlens.sources.lake import Lake, partitioned_writer, read_if_present
+from roadlens.sources.lake import Lake
 from roadlens.sources.raw import as_timestamp
 
 RAW_GPS_COLUMNS = ["vehicle_id", "timestamp", "latitude", "longitude", "speed", "heading", "altitude",
@@ -36,7 +36,6 @@ STORED_GPS = ("vehicle_id string, event_timestamp timestamp, latitude double, lo
               "location_region string, distance_from_prev_km double, time_from_prev_sec long, calculated_speed_kmh double, "
               "speed_anomaly_flag boolean, _processed_time timestamp, _data_quality_score double, event_date date, "
               "_ingestion_time timestamp, _source_file string")
-LAST_POINTS = "vehicle_id string, event_timestamp timestamp, latitude double, longitude double, event_date date"
 #: When and in which file the kept copy of a reading arrived.
 ARRIVAL = ("_ingestion_time", "_source_file")
 
@@ -55,10 +54,9 @@ def last_points(clean: DataFrame) -> DataFrame:
     return clean.groupBy("vehicle_id", "event_date").agg(last).select("vehicle_id", "p.*", "event_date")
 
 
-def _store_last_points(clean: DataFrame, path: str, mode: str = "static") -> None:
-    """Replace all dates, or with mode ``dynamic`` those of ``clean``."""
-    (partitioned_writer(last_points(clean), ["event_date"]).mode("overwrite").option("partitionOverwriteMode", mode)
-     .parquet(path))
+def _last_name(name: str) -> str:
+    """The table of each vehicle's last points, kept beside the clean table ``name``."""
+    return f"{name}_last"
 
 
 def gps_dates_to_rewrite(new_points: DataFrame, lasts: DataFrame | None) -> list[dt.date]:
@@ -78,7 +76,7 @@ def replace_clean_gps(lake: Lake, raw: DataFrame, now: dt.datetime, layer: str =
                       name: str = "gps_tracking_clean") -> None:
     """Build the clean GPS table from all raw rows, ready for updates."""
     lake.replace(clean_gps(raw, now, keep=ARRIVAL), layer, name, ["event_date"])
-    _store_last_points(lake.read(layer, name), lake.path(layer, f"{name}_last"))
+    lake.replace(last_points(lake.read(layer, name)), layer, _last_name(name), ["event_date"])
 
 
 def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: dt.datetime,
@@ -89,12 +87,11 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
     A table without arrival columns is taken to be older than the new rows.
     """
     with lake.passing_tables():
-        silver = read_if_present(spark, lake.path(layer, name), STORED_GPS)
-        last_path = lake.path(layer, f"{name}_last")
-        lasts = read_if_present(spark, last_path, LAST_POINTS)
+        silver = lake.read_if_present(layer, name, STORED_GPS)
+        lasts = lake.read_if_present(layer, _last_name(name))
         if lasts is None and silver is not None:
-            _store_last_points(silver, last_path)
-            lasts = read_if_present(spark, last_path, LAST_POINTS)
+            lake.replace(last_points(silver), layer, _last_name(name), ["event_date"])
+            lasts = lake.read(layer, _last_name(name))
         new_points = dedup_latest(filtered_gps(new_raw).select(*RAW_GPS_COLUMNS), tiebreak=GPS_TIEBREAK)
         new_points = lake.materialize(new_points, "gps-new")
         dates = gps_dates_to_rewrite(new_points, lasts)
@@ -112,7 +109,7 @@ def update_clean_gps(spark: SparkSession, lake: Lake, new_raw: DataFrame, now: d
         # The table is read above, so the new partitions are staged before they replace the old ones.
         staged = lake.materialize(fresh, "gps-update")
         lake.replace_partitions(staged, layer, name, ["event_date"])
-        _store_last_points(staged, last_path, "dynamic")
+        lake.replace_partitions(last_points(staged), layer, _last_name(name), ["event_date"])
         return dates
 
 
@@ -127,7 +124,7 @@ def update_clean_telemetry(spark: SparkSession, lake: Lake, new_raw: DataFrame,
         dates = sorted(r["event_date"] for r in fresh.select("event_date").distinct().collect())
         if not dates:
             return []
-        silver = read_if_present(spark, lake.path(layer, name), fresh.schema)
+        silver = lake.read_if_present(layer, name, fresh.schema)
         rows = fresh.withColumn("_new", F.lit(1))
         if silver is not None:
             old = (silver.where(F.col("event_date").isin(dates)).withColumn("_processed_time", as_timestamp(now))

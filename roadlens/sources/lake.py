@@ -1,19 +1,21 @@
-"""Table sinks: a layered lake of Parquet tables registered in the session catalog.
+"""Table sinks: a layered lake of Parquet tables, named in the session catalog.
 
-Tables live under ``<root>/<layer>/<name>`` and are registered as external
-tables ``<layer>.<name>``, so SQL users and saved views can reach them. All
-sinks are safe to repeat: appends are the only non-idempotent mode and are
-used for the append-only bronze layer alone.
+A table lies in version folders under ``<root>/<layer>/<name>``. Replacing a table
+writes a new version; the newest one that Spark has committed is the table.
+So readers see the old rows or the new ones, and a write that stops halfway leaves
+the old table. Appends and partition updates go to the current version under
+Spark's own commit. The view ``<layer>.<name>`` follows for users of SQL.
 
-Where the lake root lives is the caller's choice. ``scratch_root`` returns the
-shared folder the cluster names in ``spark.checkpoint.dir``; only when that is
-unset (as in local tests) does it set one below the warehouse folder.
+``lasting_lake`` holds the tables that later sessions go on with, ``fresh_lake`` those of
+one run. Old versions stay until the platform removes them (``old_versions`` lists them).
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import math
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -21,7 +23,7 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -68,14 +70,54 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+class Folder:
+    """A folder in whatever store the session's paths lead to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._at = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._store = self._at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._store.exists(self._at)
+
+    def folders(self) -> list[str]:
+        """Names of the folders in it, in order; none if it doesn't exist."""
+        return sorted(s.getPath().getName() for s in self._store.listStatus(self._at) if s.isDirectory()) if self.exists() else []
+
+    def size(self) -> int:
+        """Bytes of all files in it."""
+        return self._store.getContentSummary(self._at).getLength()
+
+    def read_text(self) -> str:
+        stream = self._store.open(self._at)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._store.create(self._at, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
+    def delete(self) -> None:
+        self._store.delete(self._at, True)
+
+
 class Lake:
     """Bronze, silver and gold tables under one root folder."""
 
+    VERSION = re.compile(r"v(\d{8})-[0-9a-f]{12}")
+    #: Hidden from Spark's readers: the columns of a version, so that reads open no file footers.
+    SCHEMA = "_schema.json"
+
     def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register_tables = register
         self._written: list[str] = []
+        self._named: dict[tuple[str, str], tuple] = {}
 
     # -- naming ---------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -84,60 +126,99 @@ class Lake:
     def scratch(self, tag: str) -> str:
         return f"{self.root}/_work/{tag}-{uuid.uuid4().hex[:12]}"
 
-    def ensure_namespace(self, layer: str) -> None:
-        if self.register_tables:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)}")
-
-    def _register(self, layer: str, name: str, partitioned: bool = False) -> None:
-        """Point the catalog table at this lake's folder and sync its partitions."""
-        if not self.register_tables:
+    def _versions(self, layer: str, name: str) -> list[str]:
+        return [v for v in Folder(self.spark, self.path(layer, name)).folders() if self.VERSION.fullmatch(v)]
+
+    def location(self, layer: str, name: str) -> str | None:
+        """The folder that holds the table now, None if there is no table.
+
+        A table that something else wrote, such as a stream, lies in the table's folder itself.
+        """
+        base, versions = self.path(layer, name), self._versions(layer, name)
+        for version in reversed(versions):
+            if Folder(self.spark, f"{base}/{version}/_SUCCESS").exists():
+                return f"{base}/{version}"
+        return base if not versions and Folder(self.spark, base).exists() else None
+
+    def old_versions(self, layer: str, name: str) -> list[str]:
+        """Folders that no new reader of the table opens."""
+        current = self.location(layer, name)
+        return [path for v in self._versions(layer, name) if (path := f"{self.path(layer, name)}/{v}") != current]
+
+    def _new_version(self, layer: str, name: str) -> str:
+        versions = self._versions(layer, name)
+        number = int(self.VERSION.fullmatch(versions[-1])[1]) + 1 if versions else 1
+        return f"{self.path(layer, name)}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _schema(self, location: str) -> StructType | None:
+        record = Folder(self.spark, f"{location}/{self.SCHEMA}")
+        return StructType.fromJson(json.loads(record.read_text())) if record.exists() else None
+
+    def _register(self, layer: str, name: str, location: str, schema: StructType) -> None:
+        """Record the columns and let the view of that name show the table."""
+        state = location, schema.json()
+        if self._named.get((layer, name)) == state:
             return
-        self.ensure_namespace(layer)
-        ident = f"{_quote(layer)}.{_quote(name)}"
-        location = self.path(layer, name)
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").where("col_name = 'Location'")
-            rows = desc.collect()
-            if rows and rows[0]["data_type"].rstrip("/").endswith(location.split(":", 1)[-1]):
-                self._sync(ident, partitioned)
-                return
-            # The name points at another lake (or an older layout); re-point it.
-            # The table is external, so dropping it removes no files.
-            self.spark.sql(f"DROP TABLE {ident}")
-        self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
-        self._sync(ident, partitioned)
-
-    def _sync(self, ident: str, partitioned: bool) -> None:
-        if partitioned:
-            self.spark.sql(f"MSCK REPAIR TABLE {ident} SYNC PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {ident}")
+        if self._schema(location) != schema:
+            Folder(self.spark, f"{location}/{self.SCHEMA}").write_text(schema.json())
+        if self.register_tables:
+            name_view(self.spark, layer, name, location)
+        self._named[layer, name] = state
 
     def exists(self, layer: str, name: str) -> bool:
-        return read_if_present(self.spark, self.path(layer, name)) is not None
+        return self.read_if_present(layer, name) is not None
 
     # -- reads ----------------------------------------------------------
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
+    def read_if_present(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table, or None if there is none. Any other failure is raised."""
+        location = self.location(layer, name)
+        if location is None:
+            return None
+        schema = schema or self._schema(location)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", "true")
+        return reader.parquet(location)
+
+    def read(self, layer: str, name: str, require_rows: bool = False) -> DataFrame:
+        """The table; fails if there is none, and with ``require_rows`` if it is empty."""
+        rows = self.read_if_present(layer, name)
+        if rows is None or require_rows and rows.isEmpty():
+            raise ValueError(f"table {layer}.{name} {'does not exist' if rows is None else 'has no rows'}")
+        return rows
 
     # -- writes ---------------------------------------------------------
-    def append(self, df: DataFrame, layer: str, name: str, partition_by=()) -> None:
-        """Append rows; new columns are accepted (older files read them as NULL)."""
-        self.ensure_namespace(layer)
-        partitioned_writer(df, partition_by).mode("append").parquet(self.path(layer, name))
-        self._register(layer, name, bool(partition_by))
-
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by=()) -> None:
-        """Replace all rows and the schema of a table."""
-        self.ensure_namespace(layer)
-        partitioned_writer(df, partition_by).mode("overwrite").parquet(self.path(layer, name))
-        self._register(layer, name, bool(partition_by))
-
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
+    def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Append rows. New columns are accepted (older rows have NULL in them); a column of another type is not."""
+        self._add(df, layer, name, partition_by, "append")
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; a rerun leaves the table unchanged."""
-        self.ensure_namespace(layer)
-        (partitioned_writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(self.path(layer, name)))
-        self._register(layer, name, True)
+        self._add(df, layer, name, partition_by, "overwrite")
+
+    def _add(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str], mode: str) -> None:
+        location = self.location(layer, name)
+        known = self._schema(location) if location else None
+        schema = _stored(_with_columns(known, df.schema), partition_by)
+        writer = partitioned_writer(df, partition_by)
+        if location:
+            writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+        else:
+            location = self._new_version(layer, name)
+        writer.parquet(location)
+        self._register(layer, name, location, schema)
+
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace all rows and the schema of a table. ``df`` may read the table itself."""
+        location = self._new_version(layer, name)
+        partitioned_writer(df, partition_by).parquet(location)
+        self._register(layer, name, location, _stored(df.schema, partition_by))
+
+    def recluster(self, layer: str, name: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+        """Rewrite a table into fewer, larger files sorted by ``sort_by`` in each partition; its rows stay the same."""
+        old, new = self.location(layer, name), self._new_version(layer, name)
+        schema = self.read(layer, name).schema
+        rewrite_clustered(self.spark, old, new, partition_by, sort_by)
+        self._register(layer, name, new, schema)
+        return self.read(layer, name)
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` to a fresh folder of this lake and read it back, cutting lineage."""
@@ -154,19 +235,40 @@ class Lake:
             yield
         finally:
             for target in self._written[before:]:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                Folder(self.spark, target).delete()
             del self._written[before:]
 
 
-def session_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """One lake per session and input folder, so jobs of one session share saved models."""
-    key = "roadlens.lake." + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = spark.conf.get(key, None)
-    if not root:
-        root = new_run_dir(spark, "lake")
-        spark.conf.set(key, root)
-    return Lake(spark, root)
+def _stored(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """The columns as a reader of the files gets them: nullable, partition columns last."""
+    inner = [StructField(f.name, f.dataType) for f in schema if f.name not in partition_by]
+    return StructType(inner + [StructField(c, schema[c].dataType) for c in partition_by])
+
+
+def _with_columns(known: StructType | None, added: StructType) -> StructType:
+    """The columns of a table after rows with the columns ``added`` have come in."""
+    names = set(known.names) if known else set()
+    for field in added:
+        if field.name in names and known[field.name].dataType != field.dataType:
+            raise ValueError(f"column {field.name} is {known[field.name].dataType.simpleString()} in the table, "
+                             f"{field.dataType.simpleString()} in the new rows")
+    return StructType(list(known or []) + [f for f in added if f.name not in names])
+
+
+def name_view(spark: SparkSession, layer: str, name: str, location: str) -> None:
+    """Let the view ``layer.name`` show the Parquet table at ``location``; readers see the old or the new one."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS "
+              f"SELECT * FROM parquet.{_quote(location)} WITH ('mergeSchema' = 'true')")
+
+
+def lasting_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """The tables of one input folder that every session goes on with.
+
+    They lie under the setting ``spark.roadlens.lake.dir``, by default a folder of the warehouse.
+    """
+    root = spark.conf.get("spark.roadlens.lake.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/roadlens"
+    return Lake(spark, f"{root.rstrip('/')}/{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
 
 
 def fresh_lake(spark: SparkSession) -> Lake:
@@ -174,13 +276,6 @@ def fresh_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_run_dir(spark, "lake"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a file-backed DataFrame reads."""
-    row = (df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-           .dropDuplicates(["f"]).agg(F.sum("s").alias("b")).collect()[0])
-    return int(row["b"] or 0)
-
-
 def rewrite_clustered(spark: SparkSession, source_path: str, dest_path: str, partition_by,
                       sort_by, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Compact a Parquet table into fewer, larger files clustered by ``sort_by``.
@@ -192,7 +287,7 @@ def rewrite_clustered(spark: SparkSession, source_path: str, dest_path: str, par
     location so readers of the old one never see a mix.
     """
     df = spark.read.parquet(source_path)
-    n_files = max(1, math.ceil(input_bytes(df) / target_file_bytes))
+    n_files = max(1, math.ceil(Folder(spark, source_path).size() / target_file_bytes))
     keys = [*partition_by, *sort_by]
     out = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists")

@@ -39,7 +39,10 @@ def bronze_stream(spark: SparkSession, landing_path: str, lake: Lake, checkpoint
     writer = (rows.writeStream.format("parquet").partitionBy("ingestion_date")
               .option("checkpointLocation", f"{checkpoint}/bronze").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(lake.path(*table))
+    sink = lake.path(*table)
+    if lake.location(*table) not in (None, sink):
+        raise ValueError(f"{'.'.join(table)} was loaded in batches; a stream needs a table of its own")
+    return writer.start(sink)
 
 
 def silver_upsert_stream(spark: SparkSession, lake: Lake, checkpoint: str, available_now: bool = True,
