@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
@@ -39,9 +39,11 @@ TEL_BRONZE_COLUMNS = [f.name for f in TELEMETRY_READING.fields] + ["_ingestion_t
 # -- bronze ----------------------------------------------------------------
 
 def ingest_bronze(lake: Lake, raw: DataFrame, source: str, table: tuple[str, str], columns: list[str],
-                  now: dt.datetime, checks: DataFrame, profile: DataFrame) -> DataFrame:
-    """Stamp audit columns, append to the bronze table and record the run's checks."""
+                  now: dt.datetime, feed: str, rules: dict[str, Column]) -> DataFrame:
+    """Stamp audit columns, append to the bronze table and record the run's checks and profile."""
     rows = stamp_audit(raw, source, now).select(*columns)
+    facts = lake.materialize(quality.feed_facts(rows, rules), "load-facts")
+    checks, profile = quality.checks_of_facts(facts, rules), quality.profile_of_facts(facts, feed)
     lake.append(rows, *table, partition_by=["ingestion_date"])
     stamp = F.lit(now).cast("timestamp").alias("run_time")
     lake.append(checks.select(stamp, F.lit(table[1]).alias("table_name"), "*"), "bronze", f"_checks_{table[1]}")
@@ -56,7 +58,7 @@ def gps_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams = DEFAU
     lake = lake or lasting_lake(spark, data_dir)
     raw = L.raw.gps()
     return ingest_bronze(lake, raw, L.raw.path("gps_readings"), BRONZE_GPS, GPS_BRONZE_COLUMNS, run.now,
-                         quality.raw_gps_checks(raw), quality.raw_profile(raw, "gps"))
+                         "gps", quality.gps_rules())
 
 
 def telemetry_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,
@@ -66,7 +68,7 @@ def telemetry_bronze_ingest(spark: SparkSession, data_dir: str, run: RunParams =
     lake = lake or lasting_lake(spark, data_dir)
     raw = L.raw.telemetry()
     return ingest_bronze(lake, raw, L.raw.path("telemetry_readings"), BRONZE_TELEMETRY, TEL_BRONZE_COLUMNS,
-                         run.now, quality.raw_telemetry_checks(raw), quality.raw_profile(raw, "telemetry"))
+                         run.now, "telemetry", quality.telemetry_rules())
 
 
 def trips_to_gps_points(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,

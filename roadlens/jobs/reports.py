@@ -16,6 +16,7 @@ from roadlens.operators.driving import fleet_utilization as fleet_utilization_op
 from roadlens.operators.driving import sensor_trend
 from roadlens.operators.maintenance import service_compliance as service_compliance_op
 from roadlens.operators.weather import clean_weather, weather_exposure as weather_exposure_op
+from roadlens.plans import constraints
 from roadlens.plans import decisions as D
 from roadlens.plans import evaluation as E
 from roadlens.plans import quality as Q
@@ -174,7 +175,7 @@ def task_failures(spark, data_dir, run: RunParams = DEFAULT_RUN, job_name: str =
 
 def constraint_violations(spark, data_dir, run: RunParams = DEFAULT_RUN):
     raw = StoredLayers(spark, data_dir, run).raw
-    return Q.constraint_violations(raw.gps(), raw.telemetry(), raw.deliveries(), raw.maintenance(), raw.vehicles())
+    return constraints.constraint_violations(raw.gps(), raw.telemetry(), raw.deliveries(), raw.maintenance(), raw.vehicles())
 
 
 def sensor_outliers(spark, data_dir, run: RunParams = DEFAULT_RUN):

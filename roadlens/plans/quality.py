@@ -8,60 +8,73 @@ counted, never removed.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import (DELIVERY_STATUSES, MAINTENANCE_TYPES, SERVICE_CATEGORIES, RawRanges)
+from roadlens.config import RawRanges
 from roadlens.sources.raw import as_timestamp
 
 
-def _outside(col: str, bounds) -> F.Column:
+def outside_range(col: str, bounds: tuple[float, float]) -> F.Column:
+    """Condition: the value lies outside the bounds, which count as inside."""
     lo, hi = bounds
     return (F.col(col) < lo) | (F.col(col) > hi)
 
 
-def raw_profile(raw: DataFrame, feed: str) -> DataFrame:
+def gps_rules(ranges: RawRanges = RawRanges()) -> dict[str, F.Column]:
+    """Conditions that the raw GPS report counts."""
+    return {"null_vehicle_id": F.col("vehicle_id").isNull(), "null_timestamp": F.col("timestamp").isNull(),
+            "null_coordinates": F.col("latitude").isNull() | F.col("longitude").isNull(),
+            **{f"invalid_{c}": outside_range(c, getattr(ranges, c)) for c in ("latitude", "longitude", "speed")}}
+
+
+def telemetry_rules(ranges: RawRanges = RawRanges()) -> dict[str, F.Column]:
+    """Conditions that the raw telemetry report counts."""
+    sensors = {"engine_temp": "engine_temp", "oil_pressure": "oil_pressure", "battery": "battery_voltage", "fuel": "fuel_level"}
+    return {"null_vehicle_id": F.col("vehicle_id").isNull(), "null_timestamp": F.col("timestamp").isNull(),
+            **{f"invalid_{name}": outside_range(c, getattr(ranges, c)) for name, c in sensors.items()}}
+
+
+def feed_facts(raw: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """Counts of a feed per arrival date and vehicle, from which the reports below follow.
+
+    The facts of several loads can be put together with ``union``: counts add up, and the vehicles
+    stay distinct.
+    """
+    return raw.groupBy("ingestion_date", "vehicle_id").agg(
+        F.count("*").alias("rows"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+        *(F.count_if(broken).alias(name) for name, broken in rules.items()))
+
+
+def profile_of_facts(facts: DataFrame, feed: str) -> DataFrame:
     """Rows, distinct vehicles as stored, time range and ingestion-date range."""
-    return raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("vehicle_id").alias("vehicles"),
-        F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
-        F.min("ingestion_date").alias("first_ingestion_date"),
-        F.max("ingestion_date").alias("last_ingestion_date"),
-    ).select(F.lit(feed).alias("feed"), F.col("rows").cast("long"), F.col("vehicles").cast("long"),
-             "first_timestamp", "last_timestamp", "first_ingestion_date", "last_ingestion_date")
+    return facts.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.countDistinct("vehicle_id").alias("vehicles"),
+        F.min("first_timestamp").alias("first_timestamp"), F.max("last_timestamp").alias("last_timestamp"),
+        F.min("ingestion_date").alias("first_ingestion_date"), F.max("ingestion_date").alias("last_ingestion_date"),
+    ).select(F.lit(feed).alias("feed"), "*")
+
+
+def checks_of_facts(facts: DataFrame, rules: dict[str, F.Column], by: tuple[str, ...] = ()) -> DataFrame:
+    """All rows, distinct vehicles and the rows that break each rule, per value of ``by``."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return facts.groupBy(*by).agg(total("rows").alias("total_rows"), F.countDistinct("vehicle_id").alias("unique_vehicles"),
+                                  *(total(name).alias(name) for name in rules))
+
+
+def raw_profile(raw: DataFrame, feed: str) -> DataFrame:
+    return profile_of_facts(feed_facts(raw, {}), feed)
 
 
 def raw_gps_checks(raw: DataFrame, ranges: RawRanges = RawRanges()) -> DataFrame:
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("vehicle_id").alias("unique_vehicles"),
-        F.count_if(F.col("vehicle_id").isNull()).alias("null_vehicle_id"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("null_coordinates"),
-        F.count_if(_outside("latitude", ranges.latitude)).alias("invalid_latitude"),
-        F.count_if(_outside("longitude", ranges.longitude)).alias("invalid_longitude"),
-        F.count_if(_outside("speed", ranges.speed)).alias("invalid_speed"),
-    ).select(*[F.col(c).cast("long").alias(c) for c in (
-        "total_rows", "unique_vehicles", "null_vehicle_id", "null_timestamp", "null_coordinates",
-        "invalid_latitude", "invalid_longitude", "invalid_speed")])
+    rules = gps_rules(ranges)
+    return checks_of_facts(feed_facts(raw, rules), rules)
 
 
 def raw_telemetry_checks(raw: DataFrame, ranges: RawRanges = RawRanges()) -> DataFrame:
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("vehicle_id").alias("unique_vehicles"),
-        F.count_if(F.col("vehicle_id").isNull()).alias("null_vehicle_id"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        F.count_if(_outside("engine_temp", ranges.engine_temp)).alias("invalid_engine_temp"),
-        F.count_if(_outside("oil_pressure", ranges.oil_pressure)).alias("invalid_oil_pressure"),
-        F.count_if(_outside("battery_voltage", ranges.battery_voltage)).alias("invalid_battery"),
-        F.count_if(_outside("fuel_level", ranges.fuel_level)).alias("invalid_fuel"),
-    ).select(*[F.col(c).cast("long").alias(c) for c in (
-        "total_rows", "unique_vehicles", "null_vehicle_id", "null_timestamp", "invalid_engine_temp",
-        "invalid_oil_pressure", "invalid_battery", "invalid_fuel")])
+    rules = telemetry_rules(ranges)
+    return checks_of_facts(feed_facts(raw, rules), rules)
 
 
 def clean_gps_report(gps: DataFrame) -> DataFrame:
@@ -129,88 +142,6 @@ def task_failures(task_runs: DataFrame, job_name: str, now: dt.datetime, days: i
         F.desc("failure_count"), "task_key")
 
 
-# -- documented rules -------------------------------------------------------
-
-def _rule_rows(df: DataFrame, table: str, rules: list[tuple[str, F.Column]]) -> DataFrame:
-    """One aggregate over ``df`` with a count per rule, unpivoted to (table, rule, violations, rows)."""
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)])
-    stack = ", ".join(f"'{name}', _r{i}" for i, (name, _) in enumerate(rules))
-    return agg.select(F.lit(table).alias("table_name"), F.col("_rows"),
-                      F.expr(f"stack({len(rules)}, {stack}) AS (rule, violations)")).select(
-        "table_name", "rule", F.col("violations").cast("long"), F.col("_rows").cast("long").alias("rows"))
-
-
-def _extra_rows_per_key(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key; a key with a NULL in it breaks no uniqueness rule."""
-    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    whole = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
-    return g.agg(F.sum(F.when(whole, F.col("n") - 1)).alias("v"), F.sum("n").alias("rows")).select(
-        F.lit(table).alias("table_name"), F.lit("unique:" + ",".join(keys)).alias("rule"),
-        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
-
-
-def _orphans(df: DataFrame, table: str, vehicles: DataFrame) -> DataFrame:
-    """Non-NULL vehicle ids absent from the master; ids are pre-counted before the join."""
-    per_id = df.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
-    known = vehicles.select("vehicle_id", F.lit(True).alias("_known")).dropDuplicates(["vehicle_id"])
-    j = per_id.join(known, "vehicle_id", "left")
-    orphan = F.col("vehicle_id").isNotNull() & F.col("_known").isNull()
-    return j.agg(F.sum("n").alias("rows"), F.sum(F.when(orphan, F.col("n"))).alias("v")).select(
-        F.lit(table).alias("table_name"), F.lit("foreign_key:vehicle_id").alias("rule"),
-        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
-
-
-def constraint_violations(gps: DataFrame, tel: DataFrame, deliveries: DataFrame,
-                          maintenance: DataFrame, vehicles: DataFrame,
-                          ranges: RawRanges = RawRanges(), max_lag_minutes: int = 5) -> DataFrame:
-    """Violations of the documented rules per (table, rule); NULL breaks only not_null rules."""
-    def late(df):
-        return F.col("_ingestion_time") > F.col("timestamp") + F.expr(f"INTERVAL {max_lag_minutes} MINUTES")
-
-    gps_rules = [("not_null:vehicle_id", F.col("vehicle_id").isNull()),
-                 ("not_null:timestamp", F.col("timestamp").isNull()),
-                 ("range:latitude", _outside("latitude", ranges.latitude)),
-                 ("range:longitude", _outside("longitude", ranges.longitude)),
-                 ("range:speed", _outside("speed", ranges.speed)),
-                 ("timeliness:_ingestion_time", late(gps))]
-    tel_rules = [("not_null:vehicle_id", F.col("vehicle_id").isNull()),
-                 ("not_null:timestamp", F.col("timestamp").isNull()),
-                 ("range:engine_temp", _outside("engine_temp", ranges.engine_temp)),
-                 ("range:oil_pressure", _outside("oil_pressure", ranges.oil_pressure)),
-                 ("range:battery_voltage", _outside("battery_voltage", ranges.battery_voltage)),
-                 ("range:fuel_level", _outside("fuel_level", ranges.fuel_level)),
-                 ("timeliness:_ingestion_time", late(tel))]
-    del_rules = [("not_null:delivery_id", F.col("delivery_id").isNull()),
-                 ("not_null:vehicle_id", F.col("vehicle_id").isNull()),
-                 ("not_null:driver_id", F.col("driver_id").isNull()),
-                 ("enum:status", ~F.col("status").isin(*DELIVERY_STATUSES))]
-    mnt_rules = [("not_null:maintenance_id", F.col("maintenance_id").isNull()),
-                 ("not_null:vehicle_id", F.col("vehicle_id").isNull()),
-                 ("not_null:maintenance_date", F.col("maintenance_date").isNull()),
-                 ("enum:maintenance_type", ~F.col("maintenance_type").isin(*MAINTENANCE_TYPES)),
-                 ("enum:service_category", ~F.col("service_category").isin(*SERVICE_CATEGORIES))]
-    parts = [
-        _rule_rows(gps, "gps_readings", gps_rules),
-        _extra_rows_per_key(gps, "gps_readings", ["vehicle_id", "timestamp"]),
-        _orphans(gps, "gps_readings", vehicles),
-        _rule_rows(tel, "telemetry_readings", tel_rules),
-        _extra_rows_per_key(tel, "telemetry_readings", ["vehicle_id", "timestamp"]),
-        _orphans(tel, "telemetry_readings", vehicles),
-        _rule_rows(deliveries, "deliveries", del_rules),
-        _orphans(deliveries, "deliveries", vehicles),
-        _rule_rows(maintenance, "maintenance_logs", mnt_rules),
-        _extra_rows_per_key(maintenance, "maintenance_logs", ["maintenance_id"]),
-        _orphans(maintenance, "maintenance_logs", vehicles),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 OUTLIER_SENSORS = ["engine_temp_c", "oil_pressure_psi", "avg_tire_pressure_psi", "battery_voltage_v"]
 
 

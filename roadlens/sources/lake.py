@@ -89,6 +89,12 @@ class Folder:
         """Bytes of all files in it."""
         return self._store.getContentSummary(self._at).getLength()
 
+    def state(self) -> str:
+        """A text that changes when files are added, removed or replaced."""
+        held = self._store.getContentSummary(self._at)
+        changed = self._store.getFileStatus(self._at).getModificationTime()
+        return f"{held.getFileCount()}-{held.getLength()}-{changed}"
+
     def read_text(self) -> str:
         stream = self._store.open(self._at)
         try:
@@ -168,6 +174,12 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.read_if_present(layer, name) is not None
 
+    def partition_states(self, layer: str, name: str) -> dict[str, str]:
+        """``Folder.state`` of each partition folder of a table, such as ``day=2024-01-01``."""
+        location = self.location(layer, name)
+        return {part: Folder(self.spark, f"{location}/{part}").state()
+                for part in (Folder(self.spark, location).folders() if location else []) if "=" in part}
+
     # -- reads ----------------------------------------------------------
     def read_if_present(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The table, or None if there is none. Any other failure is raised."""

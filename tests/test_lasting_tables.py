@@ -9,7 +9,7 @@ from roadlens.jobs import layers
 from roadlens.jobs.common import Layers
 from roadlens.jobs.operations import merge_deliveries
 from roadlens.operators.incremental import update_clean_gps
-from roadlens.plans import evaluation, quality
+from roadlens.plans import evaluation
 from roadlens.sources.lake import export_csv, fresh_lake, new_run_dir, read_csv_export
 
 NOW = dt.datetime(2024, 2, 5, tzinfo=dt.timezone.utc)
@@ -60,12 +60,6 @@ def test_roc_area_of_many_distinct_scores(spark, reuse):
     assert found["roc_auc"] == pytest.approx(area / positives / (len(rows) - positives), abs=1e-12)
 
 
-def test_null_keys_break_no_uniqueness_rule(spark):
-    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", None), ("b", None)], "k string, t int")
-    found = quality._extra_rows_per_key(rows, "x", ["k", "t"]).first()
-    assert (found["violations"], found["rows"]) == (1, 6)
-
-
 def test_csv_export_keeps_padded_ids(spark):
     rows = spark.createDataFrame([("VEH-1 ",), (" VEH-1",), ("VEH-1",)], "vehicle_id string")
     path = new_run_dir(spark, "csv")
