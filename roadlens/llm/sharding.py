@@ -1,6 +1,6 @@
 """Sharding along a Hilbert curve.
 
-Metadata columns are quantised to a small grid and each cell gets its place on a
+Metadata columns are quantised to a small grid, by the share of rows with lower values, and each cell gets its place on a
 Hilbert curve, on which neighbours differ in one coordinate by one. Rows in the
 order of the curve are cut into runs of equal size. Each run covers a narrow
 range of every column, so file statistics prune on any of them. Everything runs
@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.ranks import cut_values, part_of
 from roadlens.llm.staging import staged
 
 BITS = 4
@@ -61,12 +62,6 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step)["index"]
 
 
-def _number(column: Column) -> Column:
-    """The first six bytes of a string as a number, in the order of the strings."""
-    return F.conv(F.rpad(F.hex(F.encode(F.substring(F.coalesce(column, F.lit("")), 1, 6), "UTF-8")), 12, "0"),
-                  16, 10).cast("double")
-
-
 def _running(rows: DataFrame, by: list[str], order: str, values: list[str]) -> DataFrame:
     """For each (``by``, ``order``): the totals of ``values`` in what comes before it under ``by``."""
     before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -90,14 +85,11 @@ def shard_by_curve(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     measured = docs.select(
         "doc_id", (F.octet_length(text) + overhead).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("copy"), *(_number(F.col(c)).alias(f"d{i}") for i, c in enumerate(dimensions)))
-    measured = staged(measured.withColumn(f"d{len(dimensions)}", F.col("size").cast("double")), "shard-sizes")
+        F.xxhash64(text).alias("copy"), *(F.coalesce(c, F.lit("")).alias(f"d{i}") for i, c in enumerate(dimensions)))
+    measured = staged(measured.withColumn(f"d{len(dimensions)}", F.col("size")), "shard-sizes")
+    total = measured.agg(F.sum("size")).first()[0] or 1
     axes = [f"d{i}" for i in range(len(dimensions) + 1)]
-    cuts = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    facts = measured.agg(F.sum("size").alias("total"), *(F.percentile_approx(a, cuts, 10_000).alias(a) for a in axes)).first()
-    total = facts["total"] or 1
-    above = lambda a: reduce(lambda x, y: x + y, ((F.col(a) > cut).cast("int") for cut in facts[a] or [0.0]))
-    cells = measured.withColumn("own_cell", hilbert_index([above(a) for a in axes]))
+    cells = measured.withColumn("own_cell", hilbert_index([part_of(F.col(a), cut_values(measured, a, 1 << BITS)) for a in axes]))
 
     groups = cells.groupBy("copy").agg(F.min("own_cell").alias("cell"), F.sum("size").alias("group_size"))
     large = F.col("group_size") * 4 * shards > total

@@ -61,6 +61,15 @@ def test_shards_are_even_and_keep_copies_together(rows):
     assert found[found["doc_id"] >= 4000]["shard"].nunique() == 1
 
 
+def test_sources_with_long_common_names_part(spark):
+    """Each shard holds one source, though the names differ in their last letter only."""
+    docs = spark.createDataFrame([(i, f"text {i:04d}", "en", f"common_crawl_{i % 4}") for i in range(2000)],
+                                 "doc_id long, text string, lang string, source string")
+    found = sharding.shard_by_curve(docs, shards=4).toPandas()
+    held = (found["doc_id"] % 4).groupby(found["shard"]).nunique()
+    assert held.tolist() == [1] * 4
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"aa": ["thing", "other", "with", "from"], "bb": ["über", "nicht", "schon", "auch"], "cc": ["что", "это", "как", "они"]}
