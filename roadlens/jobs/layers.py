@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs.common import DEFAULT_RUN, Layers, RunParams
 from roadlens.operators import features as feat
+from roadlens.operators.clustering import interleave_files, share_of_files_read
 from roadlens.operators.health import HEALTH_COLUMNS, latest_readings_as_of
 from roadlens.operators.kpis import KPI_COLUMNS
 from roadlens.operators.gps import CLEAN_GPS_COLUMNS
@@ -138,6 +139,15 @@ def table_compaction(spark: SparkSession, data_dir: str, run: RunParams = DEFAUL
     return lake.recluster(*SILVER_GPS, ["event_date"], ["vehicle_id", "event_timestamp"])
 
 
+def feed_clustering(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Lay out bronze GPS so that filters on vehicle or time skip files; returns the share of files each still reads."""
+    lake, columns = fresh_lake(spark), ["vehicle_id", "timestamp"]
+    lake.replace(Layers(spark, data_dir, run).raw.gps(), *BRONZE_GPS)
+    rows = interleave_files(lake, *BRONZE_GPS, columns)
+    parts = [share_of_files_read(rows, c).select(F.lit(BRONZE_GPS[1]).alias("table_name"), F.lit(c).alias("column"), "*") for c in columns]
+    return parts[0].unionByName(parts[1])
+
+
 # -- gold ------------------------------------------------------------------
 
 def daily_kpis_build(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.jobs.layers import GOLD_HEALTH, GOLD_KPIS
+from roadlens.operators import journeys
 from roadlens.operators.deliveries import clean_deliveries, delay_hotspots, merge_current
 from roadlens.operators.driving import driving_events as driving_events_op
 from roadlens.operators.driving import driver_scorecard as driver_scorecard_op
@@ -103,6 +104,18 @@ def executive_summary(spark, data_dir, run: RunParams = DEFAULT_RUN):
     return R.executive_summary(StoredLayers(spark, data_dir, run).kpis())
 
 
+def fleet_kpi_drilldown(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """How do the fleet's figures add up over regions, vehicle models and dates?"""
+    L = StoredLayers(spark, data_dir, run)
+    return R.kpi_drilldown(L.kpis(), L.raw.vehicles())
+
+
+def vehicle_trips(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Which trips did every vehicle make, and with how many deliveries?"""
+    L = StoredLayers(spark, data_dir, run)
+    return journeys.vehicle_trips(L.gps_clean(), merge_current(L.raw.deliveries())).select(*journeys.TRIP_COLUMNS)
+
+
 def top_risk_vehicles(spark, data_dir, run: RunParams = DEFAULT_RUN, date: dt.date = TOP_RISK_DATE):
     """Which ten vehicles had the highest maintenance risk on ``date``?"""
     return R.top_risk(StoredLayers(spark, data_dir, run).kpis(), date)

@@ -296,6 +296,28 @@ def create_views(spark: SparkSession, health_table: str, kpi_table: str, schema:
     return names
 
 
+DRILLDOWN = {"all_regions": "depot_region", "all_models": "vehicle_model", "all_dates": "report_date"}
+
+
+def kpi_drilldown(kpis: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Fleet figures for every combination of depot region, vehicle model and date, with all subtotals.
+
+    A dimension that is summed up is NULL and flagged in its ``all_`` column, which tells it from a group of
+    vehicles whose value is unknown. All levels come from one pass over the KPIs.
+    """
+    known = vehicles.select("vehicle_id", "depot_region", "vehicle_model")
+    anomalies = sum((F.coalesce(f"{kind}_anomalies", F.lit(0)) for kind in ("engine_temp", "oil_pressure", "tire_pressure", "speed")), F.lit(0))
+    levels = kpis.join(known, "vehicle_id", "left").cube(*DRILLDOWN.values())
+    return levels.agg(
+        *((F.grouping(c) == 1).alias(flag) for flag, c in DRILLDOWN.items()),
+        F.countDistinct("vehicle_id").alias("vehicles"), F.count("*").alias("vehicle_days"),
+        F.sum("total_distance_km").alias("total_distance_km"), F.sum("estimated_fuel_consumed_l").alias("fuel_consumed_l"),
+        F.sum(anomalies).alias("anomalies"), F.avg("avg_health_score").alias("avg_health_score"),
+        F.avg("maintenance_risk_score").alias("avg_risk_score"),
+    ).select(*DRILLDOWN, *DRILLDOWN.values(), "vehicles", "vehicle_days", "total_distance_km", "fuel_consumed_l", "anomalies",
+             "avg_health_score", "avg_risk_score")
+
+
 # Reference SQL (DuckDB) of reports over CTEs named kpis (daily KPIs) and clean_telemetry.
 TOP_RISK_SQL = """
 SELECT vehicle_id, maintenance_risk_score, avg_health_score, total_distance_km, engine_temp_anomalies,

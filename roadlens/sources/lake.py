@@ -224,6 +224,16 @@ class Lake:
         partitioned_writer(df, partition_by).parquet(location)
         self._register(layer, name, location, _stored(df.schema, partition_by))
 
+    def replace_as_laid_out(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """``replace`` for rows whose order and partitions are the files to write."""
+        location = self._new_version(layer, name)
+        (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(location)
+        self._register(layer, name, location, _stored(df.schema, partition_by))
+
+    def stored_bytes(self, layer: str, name: str) -> int:
+        """Size of the table's files."""
+        return Folder(self.spark, self.location(layer, name)).size()
+
     def recluster(self, layer: str, name: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
         """Rewrite a table into fewer, larger files sorted by ``sort_by`` in each partition; its rows stay the same."""
         old, new = self.location(layer, name), self._new_version(layer, name)
