@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import Costs
+from roadlens.config import BOOSTED_BASE, BOOSTED_TUNED, FOREST_BASE, FOREST_TUNED, LOGISTIC, Costs, ModelPreset
 from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.operators.features import FEATURE_TABLE_COLUMNS, LABEL
 from roadlens.plans import diagnostics as DG
@@ -92,6 +93,47 @@ def maintenance_model_training(spark: SparkSession, data_dir: str, run: RunParam
     return result
 
 
+def backtest_models(features: DataFrame, lake: Lake, candidates: dict[tuple[str, str], ModelPreset], train_until: dt.date,
+                    test_from: dt.date) -> DataFrame:
+    """Train each candidate on past dates and test it on later ones, as it would be used.
+
+    ``candidates`` maps (model, preset name) to a preset; the order settles ties for the best. Dates
+    between the two bounds are left out, so no reading is in the trailing window of both sides. Parameters and
+    metrics are added to the table ``ml.backtests``; nothing is written if training rows are missing or of one class.
+    """
+    day, rows = F.col("feature_date"), M.prepare(features)
+    train, test = rows.where(day <= F.lit(train_until)), rows.where(day >= F.lit(test_from))
+    classes = M.check_training_rows(train)
+    scored = []
+    for (model, preset), settings in candidates.items():
+        result = M.score(M.fit(train, settings), test)
+        scored.append(result.select(F.lit(model).alias("model"), F.lit(preset).alias("preset"), "label", "prediction", "probability"))
+    scored = lake.materialize(reduce(DataFrame.unionByName, scored), "backtest-scores")
+    by = ["model", "preset"]
+    areas = E.roc_auc(scored, by).select(*by, "roc_auc")
+    order = lake.spark.createDataFrame([(*name, i, M.preset_record(p)) for i, (name, p) in enumerate(candidates.items())],
+                                       "model string, preset string, place int, parameters string")
+    known = order.join(E.confusion_counts(scored, by), by, "left").fillna(0).join(areas, by, "left")
+    best = F.row_number().over(Window.orderBy(F.desc("f1"), "place")) == 1  # one row per candidate
+    found = (known.select(*by, "place", "parameters", F.lit(sum(classes.values())).cast("long").alias("train_rows"),
+                          (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows"),
+                          (F.col("fn") + F.col("tp")).alias("test_positives"), F.col("tp").alias("true_positives"),
+                          F.col("fp").alias("false_positives"), *E.metric_columns()[1:], "roc_auc")
+             .withColumn("is_best", best))
+    found = lake.materialize(found, "backtest")
+    lake.append(found.select(F.current_timestamp().alias("run_time"), F.lit(train_until).alias("train_until"),
+                             F.lit(test_from).alias("test_from"), "*"), "ml", "backtests")
+    return found.drop("place", "parameters")
+
+
+def maintenance_model_backtest(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Which model and preset would have predicted the last week's maintenance best?"""
+    candidates = {("logistic", "base"): LOGISTIC, ("forest", "base"): FOREST_BASE, ("forest", "tuned"): FOREST_TUNED,
+                  ("boosted", "base"): BOOSTED_BASE, ("boosted", "tuned"): BOOSTED_TUNED}
+    return backtest_models(StoredLayers(spark, data_dir, run).feature_history(), lasting_lake(spark, data_dir), candidates,
+                           train_until=dt.date(2024, 1, 15), test_from=dt.date(2024, 1, 23))
+
+
 def feature_importance(spark, data_dir, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Importance of the 26 features in each of the three fitted models, ranked."""
     lake = lasting_lake(spark, data_dir)
