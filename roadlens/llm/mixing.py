@@ -4,8 +4,8 @@ Each source gets a target number of words. All its documents are taken as many
 whole times as the target holds, and a balanced sample of them once more. The
 cube method draws that sample: inclusion probabilities start at the remaining
 fraction and move along directions that leave the expected words and the
-expected documents as they are, until they reach 0 or 1. At most two documents
-of a source are left over in the end; these are settled by the smallest error.
+expected documents as they are, until they reach 0 or 1. A few documents of a source, of all
+sizes, are left out of this; they land together on a choice that nearly closes both totals.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from roadlens.llm.staging import staged
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 1000
 SEED = 20240107
+#: Documents of a source that land together; all their choices are tried.
+LANDING = 14
 
 
 def cyclic_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
@@ -85,14 +87,27 @@ def flight(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) ->
 
 
 def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Close the last open units (two at most) with the smallest error in size, then in number."""
+    """Close the open units so that the error in size is tiny or the smallest, and among such choices that in number."""
     out, left = chances.copy(), np.flatnonzero((chances > 0) & (chances < 1))
-    choices = [[k >> j & 1 for j in range(len(left))] for k in range(1 << len(left))]
-    out[left] = min(choices, key=lambda c: (abs(float((sizes[left] * (c - chances[left])).sum())),
-                                            abs(float((c - chances[left]).sum()))))
+    choices = np.arange(1 << len(left))[:, None] >> np.arange(len(left)) & 1
+    in_size = np.abs(choices @ sizes[left] - sizes[left] @ chances[left]).round(6)
+    in_number = np.abs(choices.sum(axis=1) - chances[left].sum())
+    fine = in_size <= max(in_size.min(), sizes.sum() / 2000)
+    out[left] = choices[np.flatnonzero(fine)[np.lexsort((in_size[fine], in_number[fine]))[0]]]
     return out
 
 
+def settle(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Close all units: a few of every size are set aside, the others fly, and what is open then lands."""
+    still_open = np.flatnonzero((chances > 0) & (chances < 1))
+    by_size = still_open[np.argsort(sizes[still_open], kind="stable")]
+    aside = by_size[np.unique(np.linspace(0, len(by_size) - 1, LANDING).round().astype(int))] if len(by_size) else by_size
+    flying = np.setdiff1d(np.arange(len(sizes)), aside)
+    out = chances.astype(float).copy()
+    out[flying] = flight(sizes[flying], out[flying], rng)
+    return land(sizes, out)
+
+
 def balanced_sample(units: DataFrame, seed: int = SEED, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Close the ``chance`` of every unit (``doc_id``, ``source``, ``size``, ``chance``) to 0 or 1.
 
@@ -107,8 +122,7 @@ def balanced_sample(units: DataFrame, seed: int = SEED, block_rows: int = BLOCK_
             name = str(block["source"].iloc[0]).encode("utf-8", "surrogatepass")
             rng = np.random.default_rng([seed, zlib.crc32(name), int(block["block"].iloc[0])])
             sizes = block["size"].to_numpy(float)
-            chances = flight(sizes, block["chance"].to_numpy(float), rng)
-            return block.assign(chance=land(sizes, chances) if last else chances)
+            return block.assign(chance=(settle if last else flight)(sizes, block["chance"].to_numpy(float), rng))
         return run
 
     largest = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0

@@ -30,6 +30,27 @@ def test_mix_meets_targets_and_repeats(rows):
     assert again["copies"].tolist() == found["copies"].tolist()
 
 
+def test_targets_equal_a_plain_calculation_and_small_sources_meet_them(spark):
+    rng = random.Random(7)
+    sources = [f"s{i}" for i in range(7)] + [None, "tiny"]
+    data = [(i, "w " * int(rng.lognormvariate(5, 1)), rng.choice(sources[:8])) for i in range(400)] + [(900, "w w w", "tiny"), (901, None, "tiny")]
+    found = mixing.mix(spark.createDataFrame(data, "doc_id long, text string, source string")).toPandas()
+    size = {s: sum(len((t or "").split()) for _, t, own in data if own == s) for s in sources}
+    weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sources[:7]) + ["tiny", None])}
+    target, full = {}, set()
+    while True:  # share the rest by weight until no source is above three times its size
+        rest = sum(size.values()) - sum(3 * size[s] for s in full)
+        target = {s: 3 * size[s] if s in full else rest * weight[s] / sum(w for o, w in weight.items() if o not in full) for s in sources}
+        above = {s for s in sources if target[s] > 3 * size[s]}
+        if not above:
+            break
+        full |= above
+    for source in sources:
+        rows = found[found["source"].isna()] if source is None else found[found["source"] == source]
+        assert rows["target"].tolist() == pytest.approx([target[source]] * len(rows))
+        assert (rows["size"] * rows["copies"]).sum() == pytest.approx(target[source], rel=0.01)
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(0)
     sizes, chances = rng.integers(1, 50, 500).astype(float), np.full(500, 0.3)
