@@ -1,8 +1,8 @@
 """Main text of web pages by a graphical model over the page's element tree.
 
-Each element is content or not. What it looks like (tag, names in its class, id
-and role, text of its own) speaks for one or the other, and so does the state of
-its parent. Messages passed up the tree and down again give every element's
+Each element is content or not. What it looks like (tag, text of its own, share of links,
+names in its class, id and role and in those around it) speaks for one or the other, and so does
+the state of its parent. Messages passed up the tree and down again give every element's
 probability under the whole page. The model counts its tables on labelled pages.
 """
 
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadlens.llm.labelled_pages import PAGES
+from roadlens.llm.labelled_pages import PAGES, composed_pages
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
@@ -40,6 +40,10 @@ BARE = "#text"
 #: Feature of bare text in a fragment, which counts as cut out of content.
 CUT_OUT = "cut out"
 NAMES = re.compile(r"[a-z]+")
+#: Names that tell where an element stands, not what it is.
+LAYOUT_NAMES = frozenset("center col cols column columns container full grid inner layout left outer page right row site width wrap wrapper".split())
+#: Tags that say as much as a name.
+TELLING = frozenset("aside footer form menu nav".split())
 
 
 class Element(NamedTuple):
@@ -118,14 +122,33 @@ class Page(HTMLParser):
 
     def features(self) -> list[list[str]]:
         """What each element looks like."""
-        own = [0] * len(self.elements)
+        own, line = [0] * len(self.elements), []  # text in a line belongs to the element that holds the line
+        for i, (parent, tag, _) in enumerate(self.elements):
+            line.append(line[parent] if tag in INLINE else i)
         for element, text in self.pieces:
-            own[element] += len(text.strip())
+            own[line[element]] += len(text.strip())
+        held, linked, inside = own[:], [0] * len(own), [False] * len(own)
+        for i, (parent, tag, _) in enumerate(self.elements):
+            inside[i] = tag == "a" or inside[parent]
+        for element, text in self.pieces:
+            linked[line[element]] += len(text.strip()) * inside[element]
+        plain = [n - part for n, part in zip(own, linked)]
+        for i in range(len(own) - 1, 0, -1):
+            parent = self.elements[i].parent
+            held[parent] += held[i]
+            linked[parent] += linked[i]
+        links = ["" if not n else f"links {3 * part // n}" for n, part in zip(held, linked)]
+        named: list[set[str]] = []  # names of an element, or of the closest one around it that has any
         out, fragment = [], not any(e.tag in ("html", "body") for e in self.elements)
-        for (_, tag, attributes), length in zip(self.elements, own):
-            names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower()
-            out.append([f"tag {tag}", f"text {min(length, 160) // 40 if length else -1}",
-                        *(f"name {n}" for n in set(NAMES.findall(names))), *([CUT_OUT] if fragment and tag == BARE else [])])
+        for i, ((parent, tag, attributes), length) in enumerate(zip(self.elements, plain)):
+            if line[i] != i:
+                links[i], length = links[line[i]], plain[line[i]]
+
+            names = set(NAMES.findall(" ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower())) - LAYOUT_NAMES
+            around = named[parent] if parent >= 0 else set()
+            named.append(names | ({tag} & TELLING) or around)
+            out.append([f"tag {tag}{' with text' if length else ''}", *filter(None, [links[i]]), f"text {min(length, 160) // 40 if length else -1}",
+                        *(f"name {n}" for n in sorted(names)), *(f"in {n}" for n in sorted(around)), *(["text without names"] if length and not names | around else []), *([CUT_OUT] if fragment and tag == BARE else [])])
         return out
 
 
@@ -157,7 +180,7 @@ class TreeModel(NamedTuple):
         return out
 
 
-def train(pages: Iterable[str], smoothing: float = 0.3) -> TreeModel:
+def train(pages: Iterable[str], smoothing: float = 0.05) -> TreeModel:
     """Count a model's tables on pages whose elements carry ``data-main`` and ``data-off``."""
     seen, total, below = (Counter(), Counter()), [0, 0], [[1.0, 1.0], [1.0, 1.0]]
     for html in pages:
@@ -177,7 +200,7 @@ def train(pages: Iterable[str], smoothing: float = 0.3) -> TreeModel:
 
 @lru_cache(maxsize=1)
 def default_model() -> TreeModel:
-    return train(PAGES)
+    return train([*PAGES, *composed_pages()])
 
 
 def main_text(html: str | None, model: TreeModel | None = None) -> str:

@@ -1,10 +1,103 @@
-"""Small labelled pages that the extraction model learns from.
+"""Labelled pages that the extraction model learns from.
 
-They are written for this purpose and show common page layouts. ``data-main``
-marks an element whose content is the main text; ``data-off`` marks what is not,
-inside one that is.
+A few are written by hand, many are composed from common parts of pages in varying layouts,
+filled with made-up sentences. ``data-main`` marks an element whose content is the main
+text; ``data-off`` marks what is not, inside one that is.
 """
 
+from __future__ import annotations
+
+import random
+
+#: Names that sites give to the element around the main text.
+MAIN_NAMES = """article article-body article-content blog-post body-text content content-body entry entry-content main main-content
+    news-text page-content post post-body post-content primary single-post story story-text text wiki-text""".split()
+#: Names of parts that are made of links.
+LINK_NAMES = """archive author-links breadcrumb breadcrumbs categories footer-links language-switch links main-menu menu more-stories
+    nav navbar navigation next-post pager pagination popular read-next recommended related related-posts see-also share sharing
+    site-nav sitemap social social-links sub-menu tag-cloud tags toc-links toolbar topbar trending""".split()
+#: Names of parts with short texts of the site or its advertisers.
+BLURB_NAMES = """ad ad-box ad-slot ads adsense advert advertisement alert-bar announcement banner consent cookie-banner cookie-notice cookies
+    copyright disclaimer donate footer gdpr header imprint legal message-bar modal newsletter newsletter-box notice offer overlay paywall
+    popup privacy-notice promo promo-box promotion register sale sidebar site-footer site-header sponsor sponsored
+    subscribe subscription teaser terms widget""".split()
+#: Names of parts that readers write.
+COMMENT_NAMES = """comment comment-list comments comments-area discussion disqus disqus-thread feedback guestbook reader-comments
+    reader-letters replies respond responses reviews user-comments""".split()
+WORDS = """a about after all and at back been before bread but by came city cold day door early evening every field first for found from
+    garden had harbour he her hill his house in into it kept later left light little long made market men morning near never new night
+    no of old on one open out over people rain river road room saw sea she small snow some stone street summer table that the their
+    then they through time to town tree two under up voice wall was water went were when wind window winter with without wood year""".split()
+
+
+def _sentences(rng: random.Random, low: int, high: int) -> str:
+    """``low`` to ``high`` sentences of made-up text."""
+    return " ".join(" ".join(rng.choices(WORDS, k=rng.randint(4, 16))).capitalize() + "." for _ in range(rng.randint(low, high)))
+
+
+def _links(rng: random.Random) -> str:
+    texts = [" ".join(rng.choices(WORDS, k=rng.choice((1, 1, 2, 6)))).capitalize() for _ in range(rng.randint(2, 8))]
+    style = rng.choice(("<li><a>{}</a></li>", "<a>{}</a> ", "<p><a>{}</a></p>", "<a>{}</a><br>", "<div><a>{}</a></div>"))
+    links = "".join(style.format(t) for t in texts)
+    return f"<ul>{links}</ul>" if "<li>" in style else links
+
+
+def _aside(rng: random.Random) -> str:
+    """A part of a page that isn't main text."""
+    kind = rng.choice(("links", "links", "blurb", "blurb", "comments", "form"))
+    named = lambda names: f' {rng.choice(("class", "class", "id"))}="{rng.choice(names)}"'
+    level = rng.choice((2, 3, 3, 4))
+    title = f"<h{level}>{' '.join(rng.choices(WORDS, k=2)).capitalize()}</h{level}>" if rng.random() < 0.4 else ""
+    if kind == "links":
+        tag, name = rng.choice((("nav", ""), ("menu", ""), ("div", ""), ("div", named(LINK_NAMES)), ("ul", named(LINK_NAMES)), ("section", named(LINK_NAMES))))
+        return f"<{tag}{name} data-off>{title}{_links(rng)}</{tag}>"
+    if kind == "blurb":
+        tag, name = rng.choice((("footer", ""), ("aside", ""), ("div", named(BLURB_NAMES)), ("section", named(BLURB_NAMES)), ("p", named(BLURB_NAMES))))
+        text = _sentences(rng, 1, 3)
+        inner = rng.choice(("{}", "<p>{}</p>", "<p>{}</p>", "<figure><img><figcaption>{}</figcaption></figure>")).format(text)
+        return f"<{tag}{name} data-off>{text if tag == 'p' else title + inner}</{tag}>"
+    if kind == "comments":
+        one = rng.choice(("<p>{}</p>", "<li>{}</li>", "<article><p>{}</p></article>", "<blockquote>{}</blockquote>", '<div class="comment-body">{}</div>', "<div><b>Reader</b><p>{}</p></div>"))
+        return f"<div{named(COMMENT_NAMES)} data-off>{title}{''.join(one.format(_sentences(rng, 1, 4)) for _ in range(rng.randint(1, 5)))}</div>"
+    return f"<form{named(BLURB_NAMES)} data-off><label>{_sentences(rng, 1, 1)}</label><input><button>Send</button></form>"
+
+
+def _main(rng: random.Random, tag: str) -> str:
+    parts = [f"<h1>{_sentences(rng, 1, 1)}</h1>"] if rng.random() < 0.8 else []
+    for _ in range(rng.randint(2, 9)):
+        text = _sentences(rng, 1, 5)
+        parts.append(rng.choice((
+            f"<p>{text}</p>", f"<p>{text}</p>", f"<p>{text} <a>{_sentences(rng, 1, 1)}</a> <b>{_sentences(rng, 1, 1)}</b></p>", f"<div>{text}</div>",
+            f"{text}<br>", f"<h2>{_sentences(rng, 1, 1)}</h2>", f"<ul><li>{text}</li><li>{_sentences(rng, 1, 1)}</li></ul>",
+            f"<blockquote>{text}</blockquote>", f"<table><tr><th>{_sentences(rng, 1, 1)}</th></tr><tr><td>{text}</td></tr></table>",
+            f"<figure><img><figcaption>{_sentences(rng, 1, 1)}</figcaption></figure>", f"<pre>{text}</pre>")))
+        if rng.random() < 0.15:
+            parts.append(_aside(rng))
+    if rng.random() < 0.25:  # verses, talk, lists of names
+        parts += [f"<p>{' '.join(rng.choices(WORDS, k=rng.randint(1, 5))).capitalize()}.</p>" for _ in range(rng.randint(5, 60))]
+    if rng.random() < 0.25:  # no element holds the main text alone
+        marked = (p if "data-off" in p.split(">")[0] else (p if p[0] == "<" else f"<div>{p}</div>").replace(">", " data-main>", 1) for p in parts)
+        return f"<{tag}>{''.join(marked)}{_aside(rng)}</{tag}>"
+    name = f' class="{rng.choice(MAIN_NAMES)}"' if rng.random() < 0.6 else ""
+    return f"<{tag}{name} data-main>{''.join(parts)}</{tag}>"
+
+
+def composed_pages(count: int = 600, seed: int = 9) -> list[str]:
+    """Labelled pages with random parts; the same arguments give the same pages."""
+    rng, pages = random.Random(seed), []
+    for _ in range(count):
+        above, below = ("".join(_aside(rng) for _ in range(rng.randint(0, 4))) for _ in range(2))
+        layout = rng.random()
+        if layout < 0.2:  # columns made by a table
+            row = f"<td>{above}</td>{_main(rng, 'td')}<td>{below}</td>"
+            body = f"<table><tr><td data-off>{_links(rng)}</td>{row}</tr></table>"
+        else:
+            body = above + _main(rng, rng.choice(("article", "main", "div", "div", "section"))) + below
+            body = f'<div class="{rng.choice(("wrapper", "page", "container", "col"))}">{body}</div>' if layout < 0.6 else body
+        pages.append(f"<html><head><title>{_sentences(rng, 1, 1)}</title></head><body>{body}</body></html>")
+    return pages
+
+
 PAGES = (
     """<html><head><title>Report</title><style>a{}</style><script>x()</script></head><body>
     <nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><div class="ad">Buy our shoes today.</div>

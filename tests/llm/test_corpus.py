@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,32 @@ def test_main_text_of_unseen_layouts(spark):
     assert found == {1: "Tea & cake\nBoil the water first.\nWait.", 2: "", 3: "", 4: ""}
 
 
+#: Layouts that no page of the training set has. Main text is marked with ``main``, all else is not; the texts are made up.
+UNSEEN_LAYOUTS = (
+    """<body><table width="100%"><tr><td colspan="2"><a>Home</a> | <a>Forum</a> | <a>Help</a></td></tr><tr><td><a>Old</a><br><a>New</a></td>
+      <td><font><h2 main>Mending a clock</h2><p main>Take the hands off first, and note how they stood.</p><p main>Then lift the plate.</p></font></td></tr>
+      <tr><td><form><label>Search the site</label></form></td></tr></table>""",
+    """<body><div class="wrap"><div class="col"><div><a>Start</a> <a>Shop</a> <a>Team</a></div></div><div class="col"><div main>The ferry left at six with
+      forty people on board, and nobody spoke until the coast was gone.</div><div class="promo-box"><p>Book your cruise now and save half of the price.</p></div>
+      <div main>At nine the captain came down and told us that we would be late.</div><div class="newsletter"><p>Get our letter every week. It is free.</p></div>
+      <div id="disqus_thread"><div><p>I was on that ferry too, and it was very cold.</p></div><div><p>We were four hours late in the end.</p></div></div></div></div>""",
+    """<body><div id="masthead" class="site-header"><a>The Paper</a></div><section><header><h1 main>Frost in May</h1></header><p main>Growers lit fires between the
+      rows of trees last night.</p><ul class="share-links"><li><a>Mail</a></li><li><a>Print</a></li></ul><blockquote main>We saved half of it, said one of them.</blockquote>
+      <p main>More frost is due on Sunday, and wood is short.</p></section><section class="user-reviews"><p>Good report, thank you.</p><p>My trees are lost.</p></section>
+      <div class="gdpr-overlay"><p>This page stores data on your device. Do you agree?</p></div>""",
+)
+
+
+def test_words_of_unseen_layouts():
+    wanted = found = right = 0
+    for html in UNSEEN_LAYOUTS:
+        page = extraction.Page(html)
+        main = Counter(w for at, text in page.pieces if "main" in page.elements[at].attributes for w in text.split())
+        text = Counter(extraction.main_text(html.replace(" main>", ">")).split())
+        wanted, found, right = wanted + main.total(), found + text.total(), right + (main & text).total()
+    assert right / wanted >= 0.9 and right / found >= 0.9
+
+
 @pytest.mark.parametrize("html,text", [
     ("Boil the water first.", "Boil the water first."),
     ("long text " * 40, " ".join(["long text"] * 40)),
