@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs.common import DEFAULT_RUN, RunParams, StoredLayers
 from roadlens.jobs.layers import GOLD_HEALTH, GOLD_KPIS
-from roadlens.operators import journeys
+from roadlens.operators import fuel, journeys
 from roadlens.operators.deliveries import clean_deliveries, delay_hotspots, merge_current
 from roadlens.operators.driving import driving_events as driving_events_op
 from roadlens.operators.driving import driver_scorecard as driver_scorecard_op
@@ -17,7 +17,7 @@ from roadlens.operators.driving import fleet_utilization as fleet_utilization_op
 from roadlens.operators.driving import sensor_trend
 from roadlens.operators.maintenance import service_compliance as service_compliance_op
 from roadlens.operators.weather import clean_weather, weather_exposure as weather_exposure_op
-from roadlens.plans import constraints
+from roadlens.plans import anomalies, constraints
 from roadlens.plans import decisions as D
 from roadlens.plans import evaluation as E
 from roadlens.plans import quality as Q
@@ -110,6 +110,17 @@ def fleet_kpi_drilldown(spark, data_dir, run: RunParams = DEFAULT_RUN):
     return R.kpi_drilldown(L.kpis(), L.raw.vehicles())
 
 
+def measured_fuel_use(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """How much fuel did every vehicle really use and take in on each day?"""
+    L = StoredLayers(spark, data_dir, run)
+    return fuel.measured_fuel_use(L.telemetry_clean(), L.kpis(), L.raw.vehicles())
+
+
+def combined_anomaly_scores(spark, data_dir, run: RunParams = DEFAULT_RUN):
+    """Which readings are unusual in the combination of their values?"""
+    return anomalies.combined_anomaly_scores(Q.without_outliers(StoredLayers(spark, data_dir, run).telemetry_clean()))
+
+
 def vehicle_trips(spark, data_dir, run: RunParams = DEFAULT_RUN):
     """Which trips did every vehicle make, and with how many deliveries?"""
     L = StoredLayers(spark, data_dir, run)
