@@ -21,6 +21,7 @@ from roadlens.operators.incremental import ARRIVAL, replace_clean_gps, update_cl
 from roadlens.operators.telemetry import CLEAN_TELEMETRY_COLUMNS, clean_telemetry
 from roadlens.operators.trips import trips_to_points
 from roadlens.plans import quality
+from roadlens.sources.compaction import TARGET_FILE_BYTES, compact_table
 from roadlens.sources.lake import Lake, export_csv, fresh_lake, lasting_lake, read_csv_export
 from roadlens.sources.raw import stamp_audit
 from roadlens.sources.schemas import GPS_READING, TELEMETRY_READING
@@ -33,6 +34,16 @@ GOLD_KPIS = ("gold", "fleet_performance_kpis")
 GOLD_FEATURES = ("gold", "maintenance_prediction_features")
 GOLD_HEALTH = ("gold", "vehicle_health_summary")
 
+#: Tables that daily loads fill with small files: partition columns and the order of rows inside a partition.
+DAILY_TABLES = {
+    BRONZE_GPS: (["ingestion_date"], ["vehicle_id", "timestamp"]),
+    BRONZE_TELEMETRY: (["ingestion_date"], ["vehicle_id", "timestamp"]),
+    SILVER_TELEMETRY: (["event_date"], ["vehicle_id", "event_timestamp"]),
+    GOLD_KPIS: (["report_date"], ["vehicle_id"]),
+    GOLD_FEATURES: (["feature_date"], ["vehicle_id"]),
+    GOLD_HEALTH: ([], ["vehicle_id"]),
+}
+
 GPS_BRONZE_COLUMNS = [f.name for f in GPS_READING.fields] + ["_ingestion_time", "_source_file", "ingestion_date"]
 TEL_BRONZE_COLUMNS = [f.name for f in TELEMETRY_READING.fields] + ["_ingestion_time", "_source_file", "ingestion_date"]
 
@@ -139,6 +150,15 @@ def table_compaction(spark: SparkSession, data_dir: str, run: RunParams = DEFAUL
     return lake.recluster(*SILVER_GPS, ["event_date"], ["vehicle_id", "event_timestamp"])
 
 
+def compact_daily_tables(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files of the bronze, clean telemetry and gold tables; one row per table with its rows and files."""
+    report = []
+    for table, (partition_by, sort_by) in DAILY_TABLES.items():
+        before, after = compact_table(lake, *table, partition_by, sort_by, target_file_bytes)
+        report.append((table[1], lake.read(*table).count(), before, after))
+    return lake.spark.createDataFrame(report, "table_name string, rows long, files_before long, files_after long")
+
+
 def feed_clustering(spark: SparkSession, data_dir: str, run: RunParams = DEFAULT_RUN) -> DataFrame:
     """Lay out bronze GPS so that filters on vehicle or time skip files; returns the share of files each still reads."""
     lake, columns = fresh_lake(spark), ["vehicle_id", "timestamp"]

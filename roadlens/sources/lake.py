@@ -5,6 +5,8 @@ writes a new version; the newest one that Spark has committed is the table.
 So readers see the old rows or the new ones, and a write that stops halfway leaves
 the old table. Appends and partition updates go to the current version under
 Spark's own commit. The view ``<layer>.<name>`` follows for users of SQL.
+A version may keep partitions of older ones where they lie, so that rewriting some
+partitions (``rewrite_partitions``) neither copies nor reads the others.
 
 ``lasting_lake`` holds the tables that later sessions go on with, ``fresh_lake`` those of
 one run. Old versions stay until the platform removes them (``old_versions`` lists them).
@@ -15,10 +17,12 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -89,6 +93,11 @@ class Folder:
         """Bytes of all files in it."""
         return self._store.getContentSummary(self._at).getLength()
 
+    def data_files(self) -> list[str]:
+        """Paths of all Parquet files in it and in the folders below."""
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        return [path for path, in files.load(self.path).select("path").collect()]
+
     def state(self) -> str:
         """A text that changes when files are added, removed or replaced."""
         held = self._store.getContentSummary(self._at)
@@ -117,6 +126,8 @@ class Lake:
     VERSION = re.compile(r"v(\d{8})-[0-9a-f]{12}")
     #: Hidden from Spark's readers: the columns of a version, so that reads open no file footers.
     SCHEMA = "_schema.json"
+    #: Hidden too: what a version keeps of older ones, as lists of partition folders by name of the older version.
+    KEPT = "_kept.json"
 
     def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
@@ -149,7 +160,8 @@ class Lake:
     def old_versions(self, layer: str, name: str) -> list[str]:
         """Folders that no new reader of the table opens."""
         current = self.location(layer, name)
-        return [path for v in self._versions(layer, name) if (path := f"{self.path(layer, name)}/{v}") != current]
+        used = {current, *(f"{self.path(layer, name)}/{v}" for v in (self._kept(current) if current else {}))}
+        return [path for v in self._versions(layer, name) if (path := f"{self.path(layer, name)}/{v}") not in used]
 
     def _new_version(self, layer: str, name: str) -> str:
         versions = self._versions(layer, name)
@@ -160,6 +172,15 @@ class Lake:
         record = Folder(self.spark, f"{location}/{self.SCHEMA}")
         return StructType.fromJson(json.loads(record.read_text())) if record.exists() else None
 
+    def _kept(self, location: str) -> dict[str, list[str]]:
+        record = Folder(self.spark, f"{location}/{self.KEPT}")
+        return json.loads(record.read_text()) if record.exists() else {}
+
+    def _kept_folders(self, location: str) -> Iterator[tuple[str, str]]:
+        """Every kept partition as the path of its folder and its name, such as ``day=2024-01-01``."""
+        for version, parts in self._kept(location).items():
+            yield from ((f"{os.path.dirname(location)}/{version}/{part}", part) for part in parts)
+
     def _register(self, layer: str, name: str, location: str, schema: StructType) -> None:
         """Record the columns and let the view of that name show the table."""
         state = location, schema.json()
@@ -168,7 +189,8 @@ class Lake:
         if self._schema(location) != schema:
             Folder(self.spark, f"{location}/{self.SCHEMA}").write_text(schema.json())
         if self.register_tables:
-            name_view(self.spark, layer, name, location)
+            kept = [(f"{os.path.dirname(location)}/{v}", parts) for v, parts in self._kept(location).items()]
+            name_view(self.spark, layer, name, location, schema, [(old, parts, self._schema(old)) for old, parts in kept])
         self._named[layer, name] = state
 
     def exists(self, layer: str, name: str) -> bool:
@@ -176,9 +198,29 @@ class Lake:
 
     def partition_states(self, layer: str, name: str) -> dict[str, str]:
         """``Folder.state`` of each partition folder of a table, such as ``day=2024-01-01``."""
+        location, states = self.location(layer, name), {}
+        if location is None:
+            return states
+        own = [(f"{location}/{part}", part) for part in Folder(self.spark, location).folders() if "=" in part]
+        for path, part in [*own, *self._kept_folders(location)]:
+            states.setdefault(part.split("/")[0], []).append(Folder(self.spark, path).state())
+        return {part: " ".join(found) for part, found in states.items()}
+
+    def files(self, layer: str, name: str) -> DataFrame:
+        """The table's data files: the version and the partition that each belongs to ('' if none), and its bytes."""
         location = self.location(layer, name)
-        return {part: Folder(self.spark, f"{location}/{part}").state()
-                for part in (Folder(self.spark, location).folders() if location else []) if "=" in part}
+        found = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+                 .load([location, *(path for path, _ in self._kept_folders(location))]))
+        inner = F.regexp_extract("path", r"/(v\d{8}-[0-9a-f]{12}/.*)$", 1)
+        return found.select(F.substring_index(inner, "/", 1).alias("version"),
+                            F.regexp_extract(inner, "^[^/]+/(?:(.*)/)?[^/]+$", 1).alias("part"), F.col("length").alias("bytes"))
+
+    def _partitions(self, layer: str, name: str) -> dict[str, list[str]]:
+        """The table's partition folders by the version that holds them."""
+        found: dict[str, list[str]] = {}
+        for version, part in self.files(layer, name).select("version", "part").distinct().orderBy("version", "part").collect():
+            found.setdefault(version, []).append(part)
+        return found
 
     # -- reads ----------------------------------------------------------
     def read_if_present(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
@@ -188,7 +230,14 @@ class Lake:
             return None
         schema = schema or self._schema(location)
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", "true")
-        return reader.parquet(location)
+        rows = reader.parquet(location)
+        for version, parts in self._kept(location).items():
+            rows = rows.unionByName(self._read_parts(layer, name, version, parts, rows.schema))
+        return rows
+
+    def _read_parts(self, layer: str, name: str, version: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        root = f"{self.path(layer, name)}/{version}"
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{part}".rstrip("/") for part in parts))
 
     def read(self, layer: str, name: str, require_rows: bool = False) -> DataFrame:
         """The table; fails if there is none, and with ``require_rows`` if it is empty."""
@@ -210,6 +259,10 @@ class Lake:
         location = self.location(layer, name)
         known = self._schema(location) if location else None
         schema = _stored(_with_columns(known, df.schema), partition_by)
+        if mode == "overwrite" and location and self._kept(location):
+            full = df.select(*(F.col(_quote(f.name)) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            self._switch_parts(layer, name, schema, [partitioned_writer(full, partition_by)])
+            return
         writer = partitioned_writer(df, partition_by)
         if location:
             writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -230,16 +283,53 @@ class Lake:
         (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(location)
         self._register(layer, name, location, _stored(df.schema, partition_by))
 
+    def rewrite_partitions(self, layer: str, name: str, files: dict[str, int], partition_by: Sequence[str], sort_by: Sequence[str],
+                           target_file_bytes: int) -> None:
+        """Rewrite some partitions, each into the given number of files sorted by ``sort_by``; the others stay where they lie.
+
+        ``files`` has the partitions' folder names. A table without partitions has one, ''. Partitions that get one file
+        are written together, the others one after another, each by many tasks.
+        """
+        schema, held = self.read(layer, name).schema, self._partitions(layer, name)
+
+        def writer(parts: set[str], tasks: int) -> DataFrameWriter:
+            found = [self._read_parts(layer, name, version, there, schema)
+                     for version, all_parts in held.items() if (there := [p for p in all_parts if p in parts])]
+            rows = reduce(DataFrame.unionByName, found)
+            if len(parts) == 1:
+                rows = rows.repartitionByRange(tasks, *sort_by) if tasks > 1 else rows.repartition(1)
+            else:
+                rows = rows.repartition(tasks, *partition_by)
+            write = rows.sortWithinPartitions(*partition_by, *sort_by).write
+            return write.partitionBy(*partition_by) if partition_by else write
+
+        single = {part for part, count in files.items() if count == 1}
+        size = self.files(layer, name).where(F.col("part").isin(*single)).agg(F.sum("bytes")).first()[0] or 0
+        writers = [writer(single, math.ceil(size / target_file_bytes) if len(single) > 1 else 1)] if single else []
+        self._switch_parts(layer, name, schema, writers + [writer({part}, count) for part, count in files.items() if count > 1])
+
+    def _switch_parts(self, layer: str, name: str, schema: StructType, writers: Sequence[DataFrameWriter]) -> None:
+        """Write partitions to a new version that keeps all others, then switch the table to it."""
+        held, new = self._partitions(layer, name), self._new_version(layer, name)
+        for writer in writers:
+            writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(new)
+        written = {os.path.dirname(path.split(f"/{os.path.basename(new)}/")[1]) for path in Folder(self.spark, new).data_files()}
+        kept = {version: rest for version, parts in held.items() if (rest := [p for p in parts if p not in written])}
+        Folder(self.spark, f"{new}/{self.KEPT}").write_text(json.dumps(kept))
+        Folder(self.spark, f"{new}/{self.SCHEMA}").write_text(schema.json())
+        Folder(self.spark, f"{new}/_SUCCESS").write_text("")
+        self._register(layer, name, new, schema)
+
     def stored_bytes(self, layer: str, name: str) -> int:
         """Size of the table's files."""
-        return Folder(self.spark, self.location(layer, name)).size()
+        location = self.location(layer, name)
+        return sum(Folder(self.spark, path).size() for path in (location, *(path for path, _ in self._kept_folders(location))))
 
     def recluster(self, layer: str, name: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
         """Rewrite a table into fewer, larger files sorted by ``sort_by`` in each partition; its rows stay the same."""
-        old, new = self.location(layer, name), self._new_version(layer, name)
-        schema = self.read(layer, name).schema
-        rewrite_clustered(self.spark, old, new, partition_by, sort_by)
-        self._register(layer, name, new, schema)
+        rows, new = self.read(layer, name), self._new_version(layer, name)
+        rewrite_clustered(rows, self.stored_bytes(layer, name), new, partition_by, sort_by)
+        self._register(layer, name, new, rows.schema)
         return self.read(layer, name)
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
@@ -277,11 +367,22 @@ def _with_columns(known: StructType | None, added: StructType) -> StructType:
     return StructType(list(known or []) + [f for f in added if f.name not in names])
 
 
-def name_view(spark: SparkSession, layer: str, name: str, location: str) -> None:
-    """Let the view ``layer.name`` show the Parquet table at ``location``; readers see the old or the new one."""
+def name_view(spark: SparkSession, layer: str, name: str, location: str, schema: StructType | None = None,
+              kept: Sequence[tuple[str, Sequence[str], StructType]] = ()) -> None:
+    """Let the view ``layer.name`` show the Parquet table at ``location``; readers see the old or the new one.
+
+    ``kept`` adds partitions of other tables: folder, names of partition folders and columns of each.
+    """
+    def select(path: str, options: str = "", there: StructType | None = None) -> str:
+        columns = ", ".join(f"CAST({_quote(f.name) if f.name in there.names else 'NULL'} AS {f.dataType.simpleString()}) AS {_quote(f.name)}"
+                            for f in schema) if there else "*"
+        return f"SELECT {columns} FROM parquet.{_quote(path)} WITH ('mergeSchema' = 'true'{options})"
+
+    parts = [select(location, there=schema if kept else None)]
+    for folder, names, there in kept:
+        parts.append(select(f"{folder}/{{{','.join(names)}}}", f", 'basePath' = '{folder}'", there))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS "
-              f"SELECT * FROM parquet.{_quote(location)} WITH ('mergeSchema' = 'true')")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS " + " UNION ALL ".join(parts))
 
 
 def lasting_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -298,25 +399,19 @@ def fresh_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_run_dir(spark, "lake"))
 
 
-def rewrite_clustered(spark: SparkSession, source_path: str, dest_path: str, partition_by,
-                      sort_by, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Compact a Parquet table into fewer, larger files clustered by ``sort_by``.
+def rewrite_clustered(rows: DataFrame, stored_bytes: int, dest_path: str, partition_by,
+                      sort_by, target_file_bytes: int = 128 * 1024 * 1024) -> None:
+    """Write the rows of a table into few, large files clustered by ``sort_by``.
 
     Rows are range-partitioned on the partition columns then ``sort_by``, so each
     output file covers one contiguous key range of one partition and is sorted
-    inside. The number of files follows the input size, not the input file
-    count. The rows and the schema are unchanged; the result goes to a new
-    location so readers of the old one never see a mix.
+    inside. The number of files follows the table's size, not its file count. The
+    result goes to a new location so readers of the old one never see a mix.
     """
-    df = spark.read.parquet(source_path)
-    n_files = max(1, math.ceil(Folder(spark, source_path).size() / target_file_bytes))
+    n_files = max(1, math.ceil(stored_bytes / target_file_bytes))
     keys = [*partition_by, *sort_by]
-    out = df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(dest_path)
-    return spark.read.parquet(dest_path)
+    writer = rows.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(dest_path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
