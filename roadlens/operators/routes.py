@@ -88,4 +88,6 @@ def plan_routes(deliveries: DataFrame, slack: dt.timedelta = dt.timedelta(hours=
         usable &= F.col(column).isNotNull()
     routes = deliveries.where(usable).select("delivery_id", "vehicle_id", F.to_date("scheduled_pickup_time").alias("route_date"),
                                              F.unix_micros("scheduled_pickup_time").alias("pickup"), *places)
-    return routes.groupBy("vehicle_id", "route_date").applyInPandas(plan, ROUTE_PLAN)
+    # Planning costs far more than its few bytes suggest, so a fixed number keeps Spark from merging small partitions.
+    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routes.repartition(tasks, "vehicle_id", "route_date").groupBy("vehicle_id", "route_date").applyInPandas(plan, ROUTE_PLAN)
