@@ -1,22 +1,20 @@
 """Alerts for deliveries that are overdue and still open.
 
-Spark keeps the state of each delivery and a timer for its deadline. A clock stream moves time on, so that an alert is
-raised when the deadline passes even if no record comes. The checkpoint and the file sink take care that a restart
-neither repeats nor loses an alert.
+Spark keeps a summary of each delivery as the state of the stream. After each micro-batch, deliveries whose deadline is
+still to come wait in a table, so a batch reads the changed and the waiting deliveries only. A clock stream moves time on,
+so that an alert is raised when the deadline passes even if no record comes. Tables are written under the number of their
+micro-batch and replaced if it is repeated, so a restart neither repeats nor loses an alert.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadlens.sources.lake import read_if_present
+from roadlens.sources.lake import Folder, read_if_present
 from roadlens.sources.raw import ensure_utc, stream_location
 from roadlens.sources.schemas import DECLARED
 
@@ -24,50 +22,49 @@ CLOSED = ("COMPLETED", "FAILED", "CANCELLED")
 GRACE = dt.timedelta(minutes=15)
 CLOCK = "_ingestion_time timestamp"
 
-STATE = "vehicle_id string, driver_id string, scheduled long, arrival long, closed long, phase string"
-EVENT = "delivery_id string, vehicle_id string, driver_id string, deadline long, alert_time long, resolved_time long"
 ALERTS = "delivery_id string, vehicle_id string, driver_id string, deadline timestamp, alert_time timestamp, resolved_time timestamp"
 
 
-def _greatest(a, b):
-    return b if a is None else a if b is None else max(a, b)
-
-
-def _follower(grace: int):
-    """The step of one delivery: take in its new records or, when its timer fires, decide whether it is late."""
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        details, arrival, closed, phase = (None, None, None), None, None, "open"
-        if state.exists:
-            *details, arrival, closed, phase = state.get
-        closed_before = closed
-        for rows in batches:
-            if key[0] is None:  # ticks of the clock
-                continue
-            for row in rows[["vehicle_id", "driver_id", "scheduled", "arrival", "closes"]].astype(object).itertuples(index=False):
-                *new, came, closes = (None if pd.isna(value) else value for value in row)
-                if phase == "open" and (arrival is None or came <= arrival):
-                    details = [_greatest(a, b) for a, b in zip(details, new)] if came == arrival else new
-                    arrival = came
-                if closes and (closed is None or came < closed):
-                    closed = came
-        if arrival is None:
-            return
-        vehicle, driver, scheduled = details
-        deadline = None if scheduled is None else int(scheduled) + grace
-        alert = None if deadline is None else max(deadline, int(arrival))
-        report = phase == "late" and closed != closed_before
-        if state.hasTimedOut:
-            phase = "late" if closed is None or closed > alert else "in time"
-            report = phase == "late"
-        state.update((vehicle, driver, scheduled, arrival, closed, phase))
-        if phase == "open" and alert is not None:
-            state.setTimeoutTimestamp(max(-(-alert // 1000), state.getCurrentWatermarkMs() + 1))
-        if report:
-            yield pd.DataFrame({"delivery_id": [key[0]], "vehicle_id": [vehicle], "driver_id": [driver], "deadline": [deadline],
-                                "alert_time": [alert], "resolved_time": pd.array([closed], dtype="Int64")})
-
-    return follow
+def delivery_summaries(records: DataFrame) -> DataFrame:
+    """One row per delivery: details of its first record, its first closing record, and when its records were read.
+
+    Records that arrive first at the same instant give the greatest value of each column.
+    """
+    def of_first(column: str) -> Column:
+        return F.max(F.struct(-F.unix_micros("_ingestion_time"), column))[column].alias(column)
+
+    rows = records.where(F.col("_ingestion_time").isNotNull()).withColumn("read", F.current_timestamp())  # one instant per micro-batch
+    return rows.groupBy("delivery_id").agg(
+        *map(of_first, ("vehicle_id", "driver_id", "scheduled")), F.min("_ingestion_time").alias("arrival"),
+        F.max("_ingestion_time").alias("latest"), F.min(F.when(F.col("closes"), F.struct("_ingestion_time", "read"))).alias("closed"),
+        F.min("read").alias("first_read"), F.max("read").alias("read"))
+
+
+def _raise_alerts(changed: DataFrame, batch_id: int, sink: str, waiting: str, grace: dt.timedelta, disorder: str) -> None:
+    """Write the events of one micro-batch, given the summaries that it changed."""
+    spark = changed.sparkSession
+    now = F.max("latest") - F.expr(f"INTERVAL '{disorder}'")
+    alert = F.when(F.col("scheduled").isNotNull(), F.greatest(F.col("scheduled") + F.lit(grace), "arrival"))
+    rows, before = changed, None
+    earlier = read_if_present(spark, f"{waiting}/{batch_id - 1}", changed.schema)
+    if earlier is not None:
+        latest, before = earlier.agg(F.max("latest"), now).first()
+        still_open = earlier.where(F.col("delivery_id").isNotNull() & F.coalesce(alert >= F.lit(before), F.lit(False)))
+        newest = F.max_by(F.struct(*(c for c in changed.columns if c != "delivery_id")), "read").alias("newest")
+        rows = changed.unionByName(still_open).groupBy("delivery_id").agg(newest).select("delivery_id", "newest.*")
+        rows = rows.unionByName(spark.range(1).select(F.lit(latest).cast("timestamp").alias("latest")), allowMissingColumns=True)
+    # Written first, as the state of a micro-batch can be read only once.
+    rows.write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
+    rows = spark.read.schema(changed.schema).parquet(f"{waiting}/{batch_id}")
+    due = alert < F.lit(rows.agg(now).first()[0])
+    closed = F.col("closed._ingestion_time")
+    news = (F.col("first_read") == F.col("read")) | F.coalesce(F.col("closed.read") == F.col("read"), F.lit(False))
+    if before is not None:
+        due &= news | (alert >= F.lit(before))
+    events = rows.where(F.col("delivery_id").isNotNull() & due & (closed.isNull() | (closed > alert)))
+    (events.select("delivery_id", "vehicle_id", "driver_id", (F.col("scheduled") + F.lit(grace)).alias("deadline"),
+                   alert.alias("alert_time"), closed.alias("resolved_time"))
+     .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
 
 
 def delivery_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,15 +90,20 @@ def late_delivery_stream(records: DataFrame, clock: DataFrame, sink: str, checkp
     """
     status = F.upper(F.trim("status"))
     rows = records.where(F.col("delivery_id").isNotNull()).select(
-        "delivery_id", "vehicle_id", "driver_id", F.unix_micros("scheduled_delivery_time").alias("scheduled"), "_ingestion_time",
+        "delivery_id", "vehicle_id", "driver_id", F.col("scheduled_delivery_time").alias("scheduled"), "_ingestion_time",
         F.coalesce(status.isin(*CLOSED), F.lit(False)).alias("closes"))
-    timed = (rows.unionByName(clock, allowMissingColumns=True).withColumn("arrival", F.unix_micros("_ingestion_time"))
-             .withWatermark("_ingestion_time", disorder))
-    events = timed.groupBy("delivery_id").applyInPandasWithState(
-        _follower(grace // dt.timedelta(microseconds=1)), EVENT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    times = {c: F.timestamp_micros(c) for c in ("deadline", "alert_time", "resolved_time")}
-    writer = events.withColumns(times).writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start(sink)
+    waiting, made = f"{checkpoint}/waiting", set()
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        _raise_alerts(changed, batch_id, sink, waiting, grace, disorder)
+        made.add(batch_id)
+        if batch_id - 2 in made:  # no repeated batch needs it
+            Folder(changed.sparkSession, f"{waiting}/{batch_id - 2}").delete()
+            made.remove(batch_id - 2)
+
+    writer = (delivery_summaries(rows.unionByName(clock, allowMissingColumns=True)).writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint).outputMode("update"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
 def read_late_deliveries(spark: SparkSession, sink: str) -> DataFrame:

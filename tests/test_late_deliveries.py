@@ -46,6 +46,17 @@ def test_alerts_follow_deadlines_over_restarts(spark):
     assert alerts() == first | {"born late": ("V3", _at(10, 20), None), "late": ("V1", _at(9, 15), _at(12))}
 
 
+def test_deliveries_are_followed_without_a_python_call_for_each(spark, small, capsys):
+    run = new_run_dir(spark, "late-test")
+    spark.createDataFrame([], CLOCK).write.parquet(f"{run}/clock")
+    stream = late_delivery_stream(delivery_source(spark, f"{small}/deliveries.parquet"), spark.readStream.schema(CLOCK).parquet(f"{run}/clock"),
+                                  f"{run}/alerts", f"{run}/progress", available_now=True)
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_alerts_equal_a_plain_calculation(spark, small):
     records = {}
     for r in Layers(spark, small).raw.deliveries().collect():
