@@ -305,7 +305,9 @@ class Lake:
 
         single = {part for part, count in files.items() if count == 1}
         size = self.files(layer, name).where(F.col("part").isin(*single)).agg(F.sum("bytes")).first()[0] or 0
-        writers = [writer(single, math.ceil(size / target_file_bytes) if len(single) > 1 else 1)] if single else []
+        # Many more tasks than files of the target size, so that few tasks sort several large partitions.
+        tasks = max(1, min(4 * len(single), math.ceil(8 * size / target_file_bytes)))
+        writers = [writer(single, tasks if len(single) > 1 else 1)] if single else []
         self._switch_parts(layer, name, schema, writers + [writer({part}, count) for part, count in files.items() if count > 1])
 
     def _switch_parts(self, layer: str, name: str, schema: StructType, writers: Sequence[DataFrameWriter]) -> None:

@@ -1,10 +1,12 @@
 """Merging small files keeps every row, leaves compact partitions alone and switches at once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadlens.sources.compaction import compact_table, loose_partitions
-from roadlens.sources.lake import fresh_lake
+from roadlens.sources.lake import Folder, fresh_lake
 
 TABLE = ("bronze", "readings_in_small_files")
 
@@ -36,6 +38,14 @@ def test_small_files_merge_and_a_second_run_changes_nothing(spark, scattered):
     assert vehicles == sorted(vehicles)
 
 
+def test_partitions_of_one_file_are_sorted_by_different_tasks(spark, scattered):
+    before, size = _rows(scattered.read(*TABLE)), scattered.stored_bytes(*TABLE)
+    compact_table(scattered, *TABLE, ["day"], ["vehicle"], target_file_bytes=size)
+    files = Folder(spark, scattered.location(*TABLE)).data_files()
+    assert len(files) == len({re.search(r"part-(\d+)", path)[1] for path in files}) == 2
+    assert _rows(scattered.read(*TABLE)) == before
+
+
 def test_large_partitions_get_several_files(scattered):
     before, size = _rows(scattered.read(*TABLE)), scattered.stored_bytes(*TABLE)
     _, after = compact_table(scattered, *TABLE, ["day"], ["vehicle"], target_file_bytes=size * 2 // 9)
